@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
 from quarry.operators.warehouse import (
+    append_delimited,
     create_database,
     create_table,
     labelled_counts,
+    list_tables,
     overwrite_bucketed,
     overwrite_partitions,
+    upsert_by_key,
 )
 from quarry.plans.common import decimal_mean
 from quarry.session import new_folder, run_token
@@ -300,6 +303,45 @@ def load_audit(g: DataFrame, h: DataFrame, r: DataFrame, db: str) -> DataFrame:
     })
 
 
+# Types of the warehouse tables loaded from delimited files.
+CLIENTS_SCHEMA = "client_id BIGINT, nom STRING, email STRING, telephone STRING"
+HOTELS_SCHEMA = "hotel_id BIGINT, nom STRING, ville STRING, etoiles INT"
+RESERVATIONS_SCHEMA = ("reservation_id BIGINT, client_id BIGINT, hotel_id BIGINT, date_debut DATE, "
+                       "date_fin DATE, prix_total DECIMAL(10,2)")
+
+
+def create_warehouse(spark: SparkSession, db: str, location: str) -> list[str]:
+    """Create the booking database and its three typed tables unless they exist."""
+    create_database(spark, db, location)
+    for name, schema in [("clients", CLIENTS_SCHEMA), ("hotels", HOTELS_SCHEMA),
+                         ("reservations", RESERVATIONS_SCHEMA)]:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({schema}) USING parquet")
+    return list_tables(spark, db)
+
+
+def load_warehouse_files(spark: SparkSession, db: str, location: str, clients: str,
+                         hotels: str, reservations: str, sep: str = ",") -> DataFrame:
+    """Create the warehouse if absent and append one delimited file into each table.
+
+    Appends are not deduplicated: loading the same files again doubles every
+    row.  Returns ``(table_name, n_rows)`` for every table of the database.
+    """
+    names = create_warehouse(spark, db, location)
+    for table, path in [("clients", clients), ("hotels", hotels), ("reservations", reservations)]:
+        append_delimited(spark, path, f"{db}.{table}", sep=sep)
+    return labelled_counts({name: spark.table(f"{db}.{name}") for name in names},
+                           label="table_name", value="n_rows")
+
+
+def upsert_reservations(spark: SparkSession, batches: list[DataFrame], table: str,
+                        location_root: str) -> DataFrame:
+    """Merge booking batches into ``table`` keyed by reservation_id, one batch after another."""
+    result = None
+    for batch in batches:
+        result = upsert_by_key(spark, table, batch, "reservation_id", location_root)
+    return result
+
+
 # Jobs over the input tables -------------------------------------------------
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -392,6 +434,20 @@ def hotel_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_audit(g, h, r, booking_database(spark))
 
 
+def reservations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all bookings into a keyed table in yearly batches, then re-apply the first batch.
+
+    The second application of a batch must leave the table unchanged.
+    """
+    (r,) = _tables(spark, tables_dir, "reservations")
+    db = booking_database(spark)
+    years = [row[0] for row in r.select(F.year("date_debut")).distinct().orderBy(1).collect()]
+    batches = [r.where(F.year("date_debut") == y) for y in years]
+    root = new_folder(spark, "reservations_keyed")
+    table = f"{db}.reservations_keyed"
+    return upsert_reservations(spark, batches + batches[:1], table, root)
+
+
 # SQL statements of the same results, for checking --------------------------
 
 HOTEL_LIST_CLIENTS_SQL = "SELECT client_id, nom, email, telephone FROM guests"
@@ -484,3 +540,4 @@ UNION ALL SELECT 'Hotels:', count(*) FROM hotels
 UNION ALL SELECT 'Reservations:', count(*) FROM reservations
 UNION ALL SELECT 'Hotels Partitioned:', count(*) FROM hotels
 UNION ALL SELECT 'Reservations Bucketed:', count(*) FROM reservations"""
+RESERVATIONS_UPSERT_SQL = "SELECT DISTINCT * FROM reservations"
