@@ -10,12 +10,13 @@ which splits a hot key's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import full_match
 from quarry.operators.graph import shared_group_distances
 from quarry.plans.common import write_result
+from quarry.session import materialize
 from quarry.sources.json_docs import (
     flatten_artists,
     flatten_films,
@@ -132,7 +133,9 @@ def json_files_to_csv(spark: SparkSession, films_path: str, artists_path: str,
     """
     film_docs = read_concatenated(spark, films_path)
     artist_docs = read_concatenated(spark, artists_path)
-    pf, pa = parse_films(film_docs), parse_artists(artist_docs)
+    # Parse each document once; the four outputs and their counts read the parsed rows.
+    pf = materialize(parse_films(film_docs))
+    pa = materialize(parse_artists(artist_docs))
     outputs = {
         "films": flatten_films(pf),
         "artists": flatten_artists(pa),
@@ -145,9 +148,8 @@ def json_files_to_csv(spark: SparkSession, films_path: str, artists_path: str,
     counts = []
     for name, df in outputs.items():
         target = f"{output_path.rstrip('/')}/{name}" + (".csv" if name != "rejected" else "")
-        seen = Observation(name)
-        write_csv(df.observe(seen, F.count(F.lit(1)).alias("n")), target)
-        counts.append((name, int(seen.get["n"])))
+        write_csv(df, target)
+        counts.append((name, df.count()))
     return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
