@@ -52,6 +52,16 @@ def read_concatenated(spark: SparkSession, path: str) -> DataFrame:
     ).where(F.trim(F.col("body")) != "{")
 
 
+def _computed_once(*cols: Column) -> Column:
+    """Evaluate ``cols`` exactly once per row, as new columns.
+
+    The optimizer would otherwise copy a parse into every filter and field
+    that uses it (and split ``from_json`` into one parse per field read);
+    producing the values from a generator keeps them as single columns.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def _is_object(body: Column, keys: Column) -> Column:
     """The body parsed as exactly one JSON object."""
     return keys.isNotNull() & body.rlike(r"\}\s*\z")
@@ -66,10 +76,10 @@ def _first_missing(keys: Column, required: list[str]) -> Column:
 
 def parse_films(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed film fields ``f`` and the rejection ``reason`` (null when accepted)."""
-    keys = F.json_object_keys(F.col(body))
-    parsed = docs.withColumn("_keys", keys).withColumn(
-        "f", F.from_json(F.col(body), _FILM_FIELDS)
-    )
+    parsed = docs.select("*", _computed_once(
+        F.json_object_keys(F.col(body)).alias("_keys"),
+        F.from_json(F.col(body), _FILM_FIELDS).alias("f"),
+    ))
     director_keys = F.json_object_keys(F.col("f.director"))
     reason = (
         F.when(~_is_object(F.col(body), F.col("_keys")), F.lit("unparsable"))
@@ -112,37 +122,40 @@ def flatten_roles(parsed: DataFrame) -> DataFrame:
         & F.array_contains(F.col("_keys"), "title")
         & F.col("f.title").isNotNull()
     )
-    entries = F.from_json(F.col("f.actors"), "ARRAY<STRING>")
+    entries = F.transform(
+        F.from_json(F.col("f.actors"), "ARRAY<STRING>"),
+        lambda e: F.struct(F.json_object_keys(e).alias("k"),
+                           F.from_json(e, "_id STRING, role STRING").alias("v")),
+    )
 
     def incomplete(e: Column) -> Column:
-        k = F.json_object_keys(e)
         complete = (
-            F.array_contains(k, "_id")
-            & F.array_contains(k, "role")
-            & F.get_json_object(e, "$.role").isNotNull()
+            F.array_contains(e["k"], "_id")
+            & F.array_contains(e["k"], "role")
+            & e["v"]["role"].isNotNull()
         )
         return ~F.coalesce(complete, F.lit(False))
 
-    stop = F.array_position(F.transform(entries, incomplete), True)
-    kept = F.when(stop == 0, entries).otherwise(F.slice(entries, 1, stop - 1))
-    return (
-        parsed.where(qualifies)
-        .select(F.col("f._id").alias("film_id"), F.col("f.title").alias("title"),
-                F.explode(kept).alias("e"))
-        .select(
-            "film_id",
-            replace_commas(F.col("title")).alias("film_title"),
-            F.get_json_object(F.col("e"), "$._id").alias("actor_id"),
-            replace_commas(F.get_json_object(F.col("e"), "$.role")).alias("role"),
-        )
+    cast = parsed.where(qualifies).select(
+        F.col("f._id").alias("film_id"), F.col("f.title").alias("title"),
+        _computed_once(entries.alias("entries")),
+    )
+    stop = F.array_position(F.transform(F.col("entries"), incomplete), True)
+    kept = F.when(stop == 0, F.col("entries")).otherwise(F.slice(F.col("entries"), 1, stop - 1))
+    return cast.select("film_id", "title", F.explode(kept).alias("e")).select(
+        "film_id",
+        replace_commas(F.col("title")).alias("film_title"),
+        F.col("e.v._id").alias("actor_id"),
+        replace_commas(F.col("e.v.role")).alias("role"),
     )
 
 
 def parse_artists(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed artist fields ``a`` and the rejection ``reason``."""
-    parsed = docs.withColumn("_keys", F.json_object_keys(F.col(body))).withColumn(
-        "a", F.from_json(F.col(body), _ARTIST_FIELDS)
-    )
+    parsed = docs.select("*", _computed_once(
+        F.json_object_keys(F.col(body)).alias("_keys"),
+        F.from_json(F.col(body), _ARTIST_FIELDS).alias("a"),
+    ))
     reason = F.when(~_is_object(F.col(body), F.col("_keys")), F.lit("unparsable")).otherwise(
         _first_missing(F.col("_keys"), ARTIST_KEYS)
     )
