@@ -150,12 +150,17 @@ def revenue(h: DataFrame, r: DataFrame) -> DataFrame:
 
 
 def revenue_by_city(h: DataFrame, r: DataFrame) -> DataFrame:
-    """Booked hotels, bookings and revenue per city; highest revenue first."""
+    """Booked hotels, bookings and revenue per city; highest revenue first.
+
+    ``hotel_id`` is the hotels' key, so after joining one total per booked
+    hotel, counting rows counts distinct booked hotels without a second
+    shuffle.
+    """
     return (
         per_hotel(r).join(h.select("hotel_id", "ville"), "hotel_id")
         .groupBy("ville")
         .agg(
-            F.count_distinct("hotel_id").alias("nombre_hotels"),
+            F.count(F.lit(1)).alias("nombre_hotels"),
             F.sum("n").cast("bigint").alias("nombre_reservations"),
             F.sum("revenue").cast(MONEY).alias("revenus_total"),
         )

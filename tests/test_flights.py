@@ -132,3 +132,12 @@ def test_flight_files_round_trip(spark, tables_dir, scratch):
      .csv(f"{scratch}/flights"))
     got = FL.read_flight_files(spark, f"{scratch}/flights/*.csv")
     check_against_sql(got, duck(tables_dir), FL.FLIGHT_FILES_LOAD_SQL)
+
+
+def test_classifier_beats_a_constant_on_held_out_year(spark, tables_dir):
+    from quarry.plans import flight_model as FM
+    scored = FM.flight_delay_classifier(spark, tables_dir)
+    last = spark.read.parquet(f"{tables_dir}/flights.parquet").agg(F.max("Year")).first()[0]
+    assert {r.Year for r in scored.select("Year").distinct().collect()} == {last}
+    assert scored.where("p_late < 0 OR p_late > 1").count() == 0
+    assert FM.area_under_roc(scored) > 0.52
