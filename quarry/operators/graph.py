@@ -1,11 +1,16 @@
 """Breadth-first search over edge DataFrames.
 
-Each step is a join of the current frontier with the edges followed by an
-anti-join with everything already reached, so every node is expanded once.
-Each level is checkpointed to the shared folder, which keeps the plan of the
-next step short and lets a lost executor recompute only the current step.
-The loop on the driver only decides whether another step is needed; no data
-passes through it.
+Each step joins the current frontier with the edges and anti-joins the
+result with everything already reached, so every node is expanded once.
+
+Scale choices:
+
+* The distinct edges are written once to the shared folder.
+* Each level is written to the shared folder and counted.  The count
+  decides whether the next step needs to run, and whether the frontier is
+  small enough (at most ``BROADCAST_ROWS`` rows) to be broadcast, which
+  leaves the edges unshuffled; beyond that a shuffled join is used.
+* The loop on the driver only reads those counts; no data passes through it.
 """
 
 from __future__ import annotations
@@ -17,11 +22,21 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
+# Largest frontier, in rows, that a step broadcasts instead of shuffling.
+BROADCAST_ROWS = 1_000_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``df`` and count it; it is broadcast later only if the count is small."""
+    stored = materialize(df, "search_level")
+    n = stored.count()
+    return (F.broadcast(stored) if n <= BROADCAST_ROWS else stored), n
+
+
 def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst",
                   node: str = "node", depth: str = "depth") -> DataFrame:
     """Least number of directed edges from ``source`` to every reachable node.
@@ -29,29 +44,27 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst",
     ``edges`` holds ``(src, dst)`` pairs; repeated pairs change nothing.  The
     source itself is reached at depth 0.
     """
-    links = materialize(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
-                        .where(F.col("_s").isNotNull() & F.col("_d").isNotNull())
-                        .distinct())
+    links = materialize(
+        edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+        .where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct(), "search_edges")
     spark = edges.sparkSession
-    start = spark.range(1).select(F.lit(source).alias(node))
-    levels = [materialize(start.withColumn(depth, F.lit(0)))]
-    frontier = levels[0]
+    frontier, _ = _sized(spark.range(1).select(F.lit(source).alias(node), F.lit(0).alias(depth)))
+    levels = [frontier]
     step = 0
     while True:
         step += 1
         reached = _union(levels).select(node)
         nxt = (
-            frontier.select(F.col(node).alias("_s"))
-            .join(links, "_s")
+            links.join(frontier.select(F.col(node).alias("_s")), "_s", "left_semi")
             .select(F.col("_d").alias(node))
             .distinct()
             .join(reached, node, "left_anti")
+            .withColumn(depth, F.lit(step))
         )
-        nxt = materialize(nxt.withColumn(depth, F.lit(step)))
-        if nxt.isEmpty():
+        frontier, n = _sized(nxt)
+        if n == 0:
             break
-        levels.append(nxt)
-        frontier = nxt
+        levels.append(frontier)
     return _union(levels).select(node, F.col(depth).cast("int").alias(depth))
 
 
@@ -65,34 +78,33 @@ def shared_group_distances(memberships: DataFrame, source, member: str = "member
     never forms the pairs of members within a group: a group with many
     members costs its membership rows, not their square.
     """
-    rows = materialize(memberships.select(F.col(member).alias("_m"), F.col(group).alias("_g"))
-                       .where(F.col("_m").isNotNull() & F.col("_g").isNotNull())
-                       .distinct())
+    rows = (memberships.select(F.col(member).alias("_m"), F.col(group).alias("_g"))
+            .where(F.col("_m").isNotNull() & F.col("_g").isNotNull()).distinct())
+    by_member = by_group = materialize(rows, "search_memberships")
     spark = memberships.sparkSession
-    levels = [materialize(spark.range(1).select(F.lit(source).alias(node), F.lit(0).alias(depth)))]
+    frontier, _ = _sized(spark.range(1).select(F.lit(source).alias(node), F.lit(0).alias(depth)))
+    levels = [frontier]
     groups_seen: list[DataFrame] = []
-    frontier = levels[0]
     step = 0
     while True:
         step += 1
-        new_groups = rows.join(frontier.select(F.col(node).alias("_m")), "_m", "left_semi") \
-            .select("_g").distinct()
+        new_groups = (by_member.join(frontier.select(F.col(node).alias("_m")), "_m", "left_semi")
+                      .select("_g").distinct())
         if groups_seen:
             new_groups = new_groups.join(_union(groups_seen), "_g", "left_anti")
-        new_groups = materialize(new_groups)
-        if new_groups.isEmpty():
+        new_groups, n_groups = _sized(new_groups)
+        if n_groups == 0:
             break
         groups_seen.append(new_groups)
         reached = _union(levels).select(F.col(node).alias("_m"))
         nxt = (
-            rows.join(new_groups, "_g", "left_semi")
+            by_group.join(new_groups, "_g", "left_semi")
             .select("_m").distinct()
             .join(reached, "_m", "left_anti")
             .select(F.col("_m").alias(node), F.lit(step).alias(depth))
         )
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
+        frontier, n = _sized(nxt)
+        if n == 0:
             break
-        levels.append(nxt)
-        frontier = nxt
+        levels.append(frontier)
     return _union(levels).select(node, F.col(depth).cast("int").alias(depth))

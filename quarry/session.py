@@ -48,13 +48,18 @@ def run_token() -> str:
     return uuid.uuid4().hex[:10]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared folder and read it back.
 
-    A reliable checkpoint survives the loss of executors, unlike caching.
+    This cuts the lineage: later steps, and a retry after an executor is
+    lost, read the written files instead of recomputing the plan.  Unlike
+    an eager ``checkpoint()`` of an uncached plan, the plan runs once, the
+    files are compressed, and the planner sees their real size.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class session_conf:
