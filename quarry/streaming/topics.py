@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.session import session_conf
+
 RECORD_ID = ["topic", "partition_id", "stream_offset"]
 RECORD_COLUMNS = RECORD_ID + ["msg_key", "msg_value"]
 
@@ -66,6 +68,26 @@ def publish(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
     return records_out.start()
 
 
+# State store used by the stateful stream queries: RocksDB keeps state off the JVM
+# heap and spills to local disk, and changelog checkpointing uploads only the
+# changes of each batch to the checkpoint folder.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_stateful(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a stateful query on the RocksDB state store.
+
+    The settings are read when the query starts (and kept in its checkpoint
+    for restarts); the session's own values are restored afterwards.
+    """
+    with session_conf(spark, STATE_STORE):
+        return writer.start()
+
+
 def consume(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Store each record of the topic once in an append-only table.
 
@@ -75,11 +97,11 @@ def consume(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     last committed batch and replays nothing into the table.
     """
     unique = stream.dropDuplicates(RECORD_ID).select(*RECORD_COLUMNS)
-    return (unique.writeStream.format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    writer = (unique.writeStream.format("parquet")
+              .option("path", sink)
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    return start_stateful(writer, stream.sparkSession)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

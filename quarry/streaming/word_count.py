@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import nonword_tokens
-from quarry.streaming.topics import RECORD_ID
+from quarry.streaming.topics import RECORD_ID, start_stateful
 
 
 def running_counts(stream: DataFrame) -> DataFrame:
@@ -36,11 +36,11 @@ def start_changelog(stream: DataFrame, changelog: str, checkpoint: str) -> Strea
         (updates.select(F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
          .write.mode("overwrite").parquet(f"{changelog}/batch={batch_id}"))
 
-    return (running_counts(stream).writeStream.outputMode("update")
-            .foreachBatch(emit)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    writer = (running_counts(stream).writeStream.outputMode("update")
+              .foreachBatch(emit)
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    return start_stateful(writer, stream.sparkSession)
 
 
 def latest_counts(spark: SparkSession, changelog: str) -> DataFrame:
