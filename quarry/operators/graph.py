@@ -73,32 +73,29 @@ def shared_group_distances(memberships: DataFrame, source, member: str = "member
                            depth: str = "depth") -> DataFrame:
     """Least number of links from ``source`` to every member reachable through shared groups.
 
-    Two members are linked when they belong to the same group.  The search
-    alternates member -> groups -> members over the membership rows, so it
-    never forms the pairs of members within a group: a group with many
-    members costs its membership rows, not their square.
+    Two members are linked when they belong to the same group.  Each step
+    goes frontier members -> their groups -> those groups' members, over the
+    membership rows, so the pairs of members within a group are never
+    formed: a group with many members costs its membership rows, not their
+    square.  A group first met at one step has all its members reached by
+    the next, so it is expanded at most twice; in exchange no set of groups
+    has to be written per step.
     """
-    rows = (memberships.select(F.col(member).alias("_m"), F.col(group).alias("_g"))
-            .where(F.col("_m").isNotNull() & F.col("_g").isNotNull()).distinct())
-    by_member = by_group = materialize(rows, "search_memberships")
+    rows = materialize(
+        memberships.select(F.col(member).alias("_m"), F.col(group).alias("_g"))
+        .where(F.col("_m").isNotNull() & F.col("_g").isNotNull()).distinct(),
+        "search_memberships")
     spark = memberships.sparkSession
     frontier, _ = _sized(spark.range(1).select(F.lit(source).alias(node), F.lit(0).alias(depth)))
     levels = [frontier]
-    groups_seen: list[DataFrame] = []
     step = 0
     while True:
         step += 1
-        new_groups = (by_member.join(frontier.select(F.col(node).alias("_m")), "_m", "left_semi")
-                      .select("_g").distinct())
-        if groups_seen:
-            new_groups = new_groups.join(_union(groups_seen), "_g", "left_anti")
-        new_groups, n_groups = _sized(new_groups)
-        if n_groups == 0:
-            break
-        groups_seen.append(new_groups)
+        groups = (rows.join(frontier.select(F.col(node).alias("_m")), "_m", "left_semi")
+                  .select("_g").distinct())
         reached = _union(levels).select(F.col(node).alias("_m"))
         nxt = (
-            by_group.join(new_groups, "_g", "left_semi")
+            rows.join(groups, "_g", "left_semi")
             .select("_m").distinct()
             .join(reached, "_m", "left_anti")
             .select(F.col("_m").alias(node), F.lit(step).alias(depth))
