@@ -18,6 +18,7 @@ TEXT_CASES = [
     (P.purchase_lines_quarantine, P.PURCHASE_LINES_QUARANTINE_SQL),
     (P.purchase_category_totals_checked, P.PURCHASE_CATEGORY_TOTALS_CHECKED_SQL),
     (P.purchase_daily_store_totals, P.PURCHASE_DAILY_STORE_TOTALS_SQL),
+    (P.purchase_cells_merge, P.PURCHASE_CELLS_MERGE_SQL),
     (S.cells_upsert, S.CELLS_UPSERT_SQL),
     (S.cells_get, S.CELLS_GET_SQL),
     (S.cells_scan_typed, S.CELLS_SCAN_TYPED_SQL),
