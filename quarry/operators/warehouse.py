@@ -12,14 +12,13 @@ driver-local warehouse directory.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import session_conf
+from quarry.session import materialize, session_conf
 from quarry.sources.delimited import read_delimited
 
 
@@ -99,30 +98,32 @@ def overwrite_bucketed(df: DataFrame, table: str, key: str, buckets: int = 4,
 
 
 def upsert_by_key(
-    spark: SparkSession, table: str, batch: DataFrame, key: str, location_root: str
+    spark: SparkSession, table: str, batch: DataFrame, key: str, location: str,
+    buckets: int = 64,
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` by ``key``: matching rows are replaced, others inserted.
 
-    The merged contents are written as a new snapshot folder and the table is
-    pointed at it, so a failed merge leaves the previous snapshot in place and
-    readers never see a half-written table.  Re-applying a batch leaves the
-    table unchanged.  Rows of ``batch`` sharing a key must be equal.
+    The table is partitioned by a hash bucket of the key.  A merge reads and
+    rewrites only the buckets the batch touches: their current rows minus
+    the batch's keys, plus the batch, are first written to the shared
+    folder and then replace exactly those partitions.  Untouched buckets
+    are neither read nor written, so a small batch stays cheap however large
+    the table grows.  Re-applying a batch leaves the table unchanged.  Rows
+    of ``batch`` sharing a key must be equal.
     """
-    incoming = batch.dropDuplicates([key])
-    snapshot = f"{location_root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
-    if spark.catalog.tableExists(table):
-        current = spark.table(table)
-        kept = current.join(incoming.select(key), key, "left_anti")
-        merged = kept.unionByName(incoming.select(*current.columns))
-    else:
-        merged = incoming
-    merged.write.mode("errorifexists").parquet(snapshot)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{snapshot}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{snapshot}'")
-    return spark.table(table)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket)
+    if not spark.catalog.tableExists(table):
+        create_table(spark, table, incoming.schema, location, partitioned_by="_bucket")
+    current = spark.table(table)
+    columns = current.columns
+    touched = incoming.select("_bucket").distinct()
+    kept = (current.join(touched, "_bucket", "left_semi")
+            .join(incoming.select(key), key, "left_anti"))
+    merged = materialize(kept.unionByName(incoming.select(*columns)).select(*columns), "merge")
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        merged.write.insertInto(table, overwrite=True)
+    return spark.table(table).drop("_bucket")
 
 
 def labelled_counts(tables: Mapping[str, DataFrame], label: str = "table_name",

@@ -60,7 +60,8 @@ def top_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
 
 def empty_departments(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Departments no employee row belongs to."""
-    return dept.join(emp.select("depno"), "depno", "left_anti").select("depno", "depname")
+    staffed = emp.select("depno").distinct()
+    return dept.join(staffed, "depno", "left_anti").select("depno", "depname")
 
 
 def total_employees(emp: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def payroll_by_city(emp: DataFrame) -> DataFrame:
 def departments_with_names(emp: DataFrame, dept: DataFrame,
                            names: Sequence[str] = DEFAULT_FIRST_NAMES) -> DataFrame:
     """Departments employing anyone whose first name is in ``names`` (exact match)."""
-    matching = emp.where(F.col("prenom").isin(list(names))).select("depno")
+    matching = emp.where(F.col("prenom").isin(list(names))).select("depno").distinct()
     return dept.join(matching, "depno", "left_semi").select(
         "depno", F.col("depname").alias("departement")
     )

@@ -97,14 +97,19 @@ def long_stay_clients(g: DataFrame, r: DataFrame, nights: int = 2) -> DataFrame:
 
 
 def client_hotels(g: DataFrame, r: DataFrame, h: DataFrame) -> DataFrame:
-    """Every matched booking as client name, hotel name, city and stars."""
+    """Every matched booking as client name, hotel name, city and stars, sorted by both names.
+
+    The booking id is a last, invisible sort key: it lets the range
+    partitioning of the sort split a very common (client, hotel) name pair
+    over several tasks instead of sorting all of its bookings in one.
+    """
     return (
-        r.select("client_id", "hotel_id")
+        r.select("reservation_id", "client_id", "hotel_id")
         .join(g.select("client_id", F.col("nom").alias("client_nom")), "client_id")
         .join(h.select("hotel_id", F.col("nom").alias("hotel_nom"), "ville", "etoiles"),
               "hotel_id")
+        .orderBy("client_nom", "hotel_nom", "reservation_id")
         .select("client_nom", "hotel_nom", "ville", "etoiles")
-        .orderBy("client_nom", "hotel_nom")
     )
 
 
@@ -121,17 +126,19 @@ def repeat_booked(h: DataFrame, r: DataFrame, above: int = 1) -> DataFrame:
 
 def unbooked(h: DataFrame, r: DataFrame) -> DataFrame:
     """Hotels no booking refers to."""
-    return h.join(r.select("hotel_id"), "hotel_id", "left_anti").select(
+    booked = r.select("hotel_id").distinct()
+    return h.join(booked, "hotel_id", "left_anti").select(
         F.col("nom").alias("hotel_nom"), "ville", "etoiles"
     )
 
 
 def luxury_clients(g: DataFrame, r: DataFrame, h: DataFrame, above: int = 4) -> DataFrame:
     """Distinct (name, email) of clients who booked a hotel with more than ``above`` stars."""
-    luxury = h.where(F.col("etoiles") > F.lit(above)).select("hotel_id")
-    clients = r.select("client_id", "hotel_id").join(luxury, "hotel_id", "left_semi")
+    luxury = h.where(F.col("etoiles") > F.lit(above)).select("hotel_id").distinct()
+    stays = r.select("client_id", "hotel_id").distinct()
+    clients = stays.join(luxury, "hotel_id", "left_semi").select("client_id").distinct()
     return (
-        g.join(clients.select("client_id"), "client_id", "left_semi")
+        g.join(clients, "client_id", "left_semi")
         .select(F.col("nom").alias("client_nom"), "email")
         .distinct()
         .orderBy("client_nom")
@@ -339,11 +346,11 @@ def load_warehouse_files(spark: SparkSession, db: str, location: str, clients: s
 
 
 def upsert_reservations(spark: SparkSession, batches: list[DataFrame], table: str,
-                        location_root: str) -> DataFrame:
+                        location: str) -> DataFrame:
     """Merge booking batches into ``table`` keyed by reservation_id, one batch after another."""
     result = None
     for batch in batches:
-        result = upsert_by_key(spark, table, batch, "reservation_id", location_root)
+        result = upsert_by_key(spark, table, batch, "reservation_id", location)
     return result
 
 

@@ -59,12 +59,15 @@ def test_upsert_is_idempotent_and_keyed(spark):
                                 (2, 20, 200, d, None, None)], schema)
     b2 = spark.createDataFrame([(2, 21, 201, d, d, Decimal("2.00")), (3, None, 300, d, d, None)], schema)
     table = f"{db}.keyed"
-    H.upsert_reservations(spark, [b1, b2], table, root)
-    got = sorted(tuple(r) for r in spark.table(table).collect())
+    got = sorted(tuple(r) for r in H.upsert_reservations(spark, [b1, b2], table, root).collect())
     again = sorted(tuple(r) for r in H.upsert_reservations(spark, [b2], table, root).collect())
     assert got == again
     assert [r[0] for r in got] == [1, 2, 3]
     assert got[1][1] == 21
+    stored = spark.table(table)
+    assert stored.select("_bucket").distinct().count() <= 3
+    plan = stored.where(F.col("_bucket") == 1)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
 
 
 def test_warehouse_files_append_twice_doubles(spark, scratch):
