@@ -17,6 +17,7 @@ from quarry.functions.numbers import (
     DECIMAL_TEXT,
     is_decimal_text,
     lenient_decimal,
+    plain_decimal_text,
     strict_decimal,
     unordered_pair,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "DECIMAL_TEXT",
     "is_decimal_text",
     "lenient_decimal",
+    "plain_decimal_text",
     "strict_decimal",
     "unordered_pair",
 ]

@@ -62,6 +62,13 @@ def count_by_director(films: DataFrame, country: str = "US") -> DataFrame:
             .groupBy("director_id").agg(F.count(F.lit(1)).alias("nb_films")))
 
 
+def genre_by_decade(films: DataFrame) -> DataFrame:
+    """Films (repeated rows collapsed) per genre and decade of release; null year or genre are groups."""
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    return (films.distinct().groupBy("genre", decade.alias("decade"))
+            .agg(F.count(F.lit(1)).alias("nb_films")))
+
+
 def role_triples(roles: DataFrame) -> DataFrame:
     """Distinct roles whose film id is a movie id (whole-string match), any country."""
     return roles.distinct().where(full_match("film_id", MOVIE_ID))
@@ -183,6 +190,10 @@ def film_count_by_director(spark: SparkSession, tables_dir: str, country: str =
     return count_by_director(films_of(_docs(spark, tables_dir)[0]), country)
 
 
+def film_genre_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_by_decade(films_of(_docs(spark, tables_dir)[0]))
+
+
 def film_role_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return role_triples(roles_of(_docs(spark, tables_dir)[0]))
 
@@ -305,3 +316,6 @@ d AS (SELECT director_id, count(*) AS n FROM (SELECT DISTINCT * FROM {_FILMS})
 SELECT a.artist_id, a.first_name, a.last_name, coalesce(p.n, 0) AS nb_films_played,
        coalesce(d.n, 0) AS nb_films_directed
 FROM a LEFT JOIN p ON a.artist_id = p.actor_id LEFT JOIN d ON a.artist_id = d.director_id"""
+FILM_GENRE_BY_DECADE_SQL = f"""
+SELECT genre, CAST(floor(year / 10) * 10 AS INTEGER) AS decade, count(*) AS nb_films
+FROM (SELECT DISTINCT * FROM {_FILMS}) GROUP BY ALL"""

@@ -156,6 +156,25 @@ def distinct_tails(f: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+# Delay-cause columns of the on-time file, in file order.
+DELAY_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+
+
+def delay_causes(f: DataFrame) -> DataFrame:
+    """Minutes of delay by cause per carrier and year, with each cause's share of the total.
+
+    Null minutes count as 0; a share is null when the group has no delay
+    minutes at all.
+    """
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in DELAY_CAUSES]
+    grouped = scheduled(f).groupBy(F.col("UniqueCarrier").alias("carrier"),
+                                   F.col("Year").alias("year")).agg(*sums)
+    total = sum((F.col(c) for c in DELAY_CAUSES[1:]), F.col(DELAY_CAUSES[0]))
+    return grouped.withColumn("total_minutes", total).select(
+        "carrier", "year", *DELAY_CAUSES, "total_minutes",
+        *[share(F.col(c), F.col("total_minutes")).alias(f"{c}_share") for c in DELAY_CAUSES])
+
+
 def flown_legs(f: DataFrame) -> DataFrame:
     """Directed legs of flights that were not cancelled."""
     return scheduled(f).where(
@@ -220,6 +239,10 @@ def flight_distinct_tails_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return distinct_tails(_flights(spark, tables_dir))
 
 
+def flight_carrier_delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_causes(_flights(spark, tables_dir))
+
+
 def flight_airport_reachability(spark: SparkSession, tables_dir: str,
                                 source: str | None = None) -> DataFrame:
     return airport_reachability(_flights(spark, tables_dir), source)
@@ -260,3 +283,20 @@ _STRING_COLS = ["UniqueCarrier", "FlightNum", "TailNum", "Origin", "Dest", "Canc
 FLIGHT_FILES_LOAD_SQL = "SELECT " + ", ".join(
     f"nullif({name}, '') AS {name}" if kind == "S" else name for name, kind in FLIGHT_COLUMNS
 ) + f" FROM {_KEPT}"
+FLIGHT_CARRIER_DELAY_CAUSES_SQL = f"""
+WITH g AS (
+  SELECT UniqueCarrier AS carrier, Year AS year,
+         coalesce(sum(CarrierDelay), 0) AS CarrierDelay, coalesce(sum(WeatherDelay), 0) AS WeatherDelay,
+         coalesce(sum(NASDelay), 0) AS NASDelay, coalesce(sum(SecurityDelay), 0) AS SecurityDelay,
+         coalesce(sum(LateAircraftDelay), 0) AS LateAircraftDelay
+  FROM {_KEPT} GROUP BY UniqueCarrier, Year),
+t AS (SELECT *, CarrierDelay + WeatherDelay + NASDelay + SecurityDelay + LateAircraftDelay AS total
+      FROM g)
+SELECT carrier, year, CarrierDelay, WeatherDelay, NASDelay, SecurityDelay, LateAircraftDelay,
+       total AS total_minutes,
+       CASE WHEN total <> 0 THEN CarrierDelay / total END,
+       CASE WHEN total <> 0 THEN WeatherDelay / total END,
+       CASE WHEN total <> 0 THEN NASDelay / total END,
+       CASE WHEN total <> 0 THEN SecurityDelay / total END,
+       CASE WHEN total <> 0 THEN LateAircraftDelay / total END
+FROM t"""

@@ -202,18 +202,21 @@ def top_clients(rb: DataFrame, g: DataFrame, k: int = 10) -> DataFrame:
 
 
 def overview(g: DataFrame, h: DataFrame, r: DataFrame) -> DataFrame:
-    """Four headline figures; revenue is truncated toward zero to a whole number."""
-    def figure(label, df, value):
-        return df.agg(value.cast("bigint").alias("valeur")).select(
-            F.lit(label).alias("metrique"), "valeur"
-        )
+    """Four headline figures; revenue is truncated toward zero to a whole number.
 
-    return (
-        figure("Total Clients", g, F.count(F.lit(1)))
-        .unionByName(figure("Total Hotels", h, F.count(F.lit(1))))
-        .unionByName(figure("Total Reservations", r, F.count(F.lit(1))))
-        .unionByName(figure("Revenu Total", r, F.coalesce(F.sum("prix_total"), F.lit(0))))
-    )
+    Each table is read once: the bookings give both their count and their
+    revenue from one aggregation.
+    """
+    def figure(label, value):
+        return F.struct(F.lit(label).alias("metrique"), value.cast("bigint").alias("valeur"))
+
+    clients = g.agg(F.array(figure("Total Clients", F.count(F.lit(1)))).alias("rows"))
+    hotels_ = h.agg(F.array(figure("Total Hotels", F.count(F.lit(1)))).alias("rows"))
+    bookings = r.agg(F.array(
+        figure("Total Reservations", F.count(F.lit(1))),
+        figure("Revenu Total", F.coalesce(F.sum("prix_total"), F.lit(0))),
+    ).alias("rows"))
+    return clients.unionByName(hotels_).unionByName(bookings).select(F.inline("rows"))
 
 
 def most_popular(h: DataFrame, r: DataFrame, k: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import plain_decimal_text
 from quarry.operators.cells import current_cells, lookup, replace_cells_table, rows_to_cells, \
     typed_sales
 from quarry.session import new_folder, run_token
@@ -43,6 +44,12 @@ def by_town(sales: DataFrame) -> DataFrame:
     return sales.groupBy("town").agg(F.sum(F.coalesce("price", F.lit(0.0))).alias("total"))
 
 
+def by_town_product(sales: DataFrame) -> DataFrame:
+    """Total price per (town, product); missing values form their own groups, missing price is 0."""
+    return sales.groupBy("town", "product").agg(
+        F.sum(F.coalesce("price", F.lit(0.0))).alias("total"), F.count(F.lit(1)).alias("sales"))
+
+
 def stats(sales: DataFrame) -> DataFrame:
     """Mean, minimum and maximum price with missing prices as 0, in one aggregation."""
     p = F.coalesce("price", F.lit(0.0))
@@ -55,7 +62,7 @@ def employee_cells(emp: DataFrame, load_version: int) -> DataFrame:
     text = emp.select(
         "id", "nom", "prenom", "ville",
         F.col("depno").cast("string").alias("depno"),
-        F.col("salaire").cast("string").alias("salaire"),
+        plain_decimal_text("salaire").alias("salaire"),
     )
     return rows_to_cells(text, "id", EMPLOYEE_FAMILIES, load_version)
 
@@ -99,6 +106,10 @@ def sales_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_town(typed_sales(_cells(spark, tables_dir)))
 
 
+def sales_by_town_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return by_town_product(typed_sales(_cells(spark, tables_dir)))
+
+
 def sales_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats(typed_sales(_cells(spark, tables_dir)))
 
@@ -150,3 +161,6 @@ SELECT DISTINCT *, CAST(1735689600000 AS BIGINT) AS version FROM (
             CASE WHEN salaire = trunc(salaire) THEN CAST(CAST(salaire AS BIGINT) AS VARCHAR) || '.0'
                  ELSE CAST(salaire AS VARCHAR) END FROM employees
 ) WHERE cell_value IS NOT NULL"""
+SALES_BY_TOWN_PRODUCT_SQL = f"""
+SELECT town, product, sum(coalesce(price, 0)) AS total, count(*) AS sales FROM {_TYPED}
+GROUP BY town, product"""

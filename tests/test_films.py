@@ -16,6 +16,7 @@ CASES = [
     (M.film_cast_details, M.FILM_CAST_DETAILS_SQL),
     (M.film_cast_size, M.FILM_CAST_SIZE_SQL),
     (M.film_artist_activity, M.FILM_ARTIST_ACTIVITY_SQL),
+    (M.film_genre_by_decade, M.FILM_GENRE_BY_DECADE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -13,6 +13,7 @@ CASES = [
     (FL.flight_delay_by_carrier, FL.FLIGHT_DELAY_BY_CARRIER_SQL, True),
     (FL.flight_top_routes, FL.FLIGHT_TOP_ROUTES_SQL, True),
     (FL.flight_route_delay_ratio, FL.FLIGHT_ROUTE_DELAY_RATIO_SQL, False),
+    (FL.flight_carrier_delay_causes, FL.FLIGHT_CARRIER_DELAY_CAUSES_SQL, False),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -71,6 +71,13 @@ def test_unordered_pair_is_symmetric(spark, pairs):
             assert r.x is None
 
 
+def test_plain_decimal_text(spark):
+    from quarry.functions.numbers import plain_decimal_text
+    df = spark.createDataFrame([(60000.0,), (12345.67,), (1e7,), (1.5e-4,), (0.0,), (None,)], "d double")
+    got = [r[0] for r in df.select(plain_decimal_text("d")).collect()]
+    assert got == ["60000.0", "12345.67", "10000000.0", "0.00015", "0.0", None]
+
+
 def test_strict_decimal_forms(spark):
     df = spark.createDataFrame([("1e2",), (" 17.0 ",), ("-5.00",), ("+3",), (".5",), (None,)], "s string")
     assert [r[0] for r in df.select(strict_decimal("s")).collect()] == [100.0, 17.0, -5.0, 3.0, 0.5, None]

@@ -27,6 +27,7 @@ TEXT_CASES = [
     (S.sales_by_product, S.SALES_BY_PRODUCT_SQL),
     (S.sales_by_town, S.SALES_BY_TOWN_SQL),
     (S.sales_stats, S.SALES_STATS_SQL),
+    (S.sales_by_town_product, S.SALES_BY_TOWN_PRODUCT_SQL),
     (S.employee_cells_load, S.EMPLOYEE_CELLS_LOAD_SQL),
 ]
 
