@@ -52,7 +52,7 @@ def _java_split(s, sep):
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.text(alphabet="ab\t", max_size=8), min_size=1, max_size=20))
-def test_java_split_matches_reference_rules(spark, texts):
+def test_java_split_matches_java_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(java_split(F.col("s"), "\t")).collect()]
     assert got == [_java_split(t, "\t") for t in texts]
