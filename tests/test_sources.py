@@ -38,8 +38,12 @@ def test_file_inventory_sizes(spark, scratch):
     for name, text in [("a.txt", "héllo\n"), ("b.txt", "x\n\n")]:
         with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
             f.write(text)
-    got = {r.file_name: r.size for r in file_inventory(spark, scratch).collect()}
-    assert got == {"a.txt": 7, "b.txt": 3}
+    open(os.path.join(scratch, "empty.txt"), "w").close()
+    os.makedirs(os.path.join(scratch, "sub"))
+    with open(os.path.join(scratch, "sub", "c.txt"), "w") as f:
+        f.write("z\n")
+    got = sorted(tuple(r) for r in file_inventory(spark, scratch).collect())
+    assert got == [("a.txt", 7), ("b.txt", 3), ("c.txt", 2), ("empty.txt", 0)]
 
 
 def _java_split(s, sep):
