@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import full_match
 from quarry.operators.graph import shared_group_distances
+from quarry.operators.skew import split_hot_join
 from quarry.plans.common import write_result
 from quarry.session import materialize
 from quarry.sources.json_docs import (
@@ -75,11 +76,15 @@ def role_triples(roles: DataFrame) -> DataFrame:
 
 
 def cast_details(triples: DataFrame, artists: DataFrame) -> DataFrame:
-    """Roles with the actor's names; unknown actors drop, namesakes stay distinct."""
+    """Roles with the actor's names; unknown actors drop, namesakes stay distinct.
+
+    Every cast entry survives, so very prolific artists are joined by a
+    bounded broadcast of their own rows (see :mod:`quarry.operators.skew`).
+    """
     a = artists.distinct().select(F.col("artist_id").alias("actor_id"),
                                   F.col("first_name").alias("actor_first_name"),
                                   F.col("last_name").alias("actor_last_name"))
-    return triples.join(a, "actor_id").select(
+    return split_hot_join(triples, a, "actor_id").select(
         "film_id", "film_title", "actor_id", "actor_first_name", "actor_last_name", "role")
 
 
@@ -199,8 +204,9 @@ def film_role_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_cast_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cast entries with names; the entries are written once so finding hot artists reparses nothing."""
     fd, ad = _docs(spark, tables_dir)
-    return cast_details(role_triples(roles_of(fd)), artists_of(ad))
+    return cast_details(materialize(role_triples(roles_of(fd)), "role_triples"), artists_of(ad))
 
 
 def film_cast_size(spark: SparkSession, tables_dir: str, country: str = "US") -> DataFrame:

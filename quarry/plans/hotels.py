@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
+from quarry.operators.skew import hot_keys, split_hot_join
 from quarry.operators.warehouse import (
     append_delimited,
     create_database,
@@ -62,12 +63,22 @@ def in_city(h: DataFrame, city: str = "Paris") -> DataFrame:
     return h.where(F.col("ville") == F.lit(city)).select("hotel_id", "nom", "ville", "etoiles")
 
 
+def with_names(r: DataFrame, g: DataFrame, h: DataFrame, hotel_cols: list[str]) -> DataFrame:
+    """Bookings matched to their client's name and to ``hotel_cols`` of their hotel.
+
+    Every booking row survives, so the totals-first approach does not apply;
+    instead the clients and hotels holding a large share of the bookings are
+    joined by a bounded broadcast (see :mod:`quarry.operators.skew`).
+    """
+    named = split_hot_join(r, g.select("client_id", F.col("nom").alias("client_nom")),
+                           "client_id", keys=hot_keys(r, "client_id"))
+    return split_hot_join(named, h.select("hotel_id", *hotel_cols), "hotel_id",
+                          keys=hot_keys(r, "hotel_id"))
+
+
 def booking_details(r: DataFrame, g: DataFrame, h: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` matched bookings with the smallest ids, with client and hotel names."""
-    joined = (
-        r.join(g.select("client_id", F.col("nom").alias("client_nom")), "client_id")
-        .join(h.select("hotel_id", F.col("nom").alias("hotel_nom"), "ville"), "hotel_id")
-    )
+    joined = with_names(r, g, h, [F.col("nom").alias("hotel_nom"), "ville"])
     cols = ["reservation_id", "client_nom", "hotel_nom", "ville", "date_debut", "date_fin",
             "prix_total"]
     return top_k(joined.select(*cols), [F.col("reservation_id")], n)
@@ -103,11 +114,9 @@ def client_hotels(g: DataFrame, r: DataFrame, h: DataFrame) -> DataFrame:
     partitioning of the sort split a very common (client, hotel) name pair
     over several tasks instead of sorting all of its bookings in one.
     """
+    bookings = r.select("reservation_id", "client_id", "hotel_id")
     return (
-        r.select("reservation_id", "client_id", "hotel_id")
-        .join(g.select("client_id", F.col("nom").alias("client_nom")), "client_id")
-        .join(h.select("hotel_id", F.col("nom").alias("hotel_nom"), "ville", "etoiles"),
-              "hotel_id")
+        with_names(bookings, g, h, [F.col("nom").alias("hotel_nom"), "ville", "etoiles"])
         .orderBy("client_nom", "hotel_nom", "reservation_id")
         .select("client_nom", "hotel_nom", "ville", "etoiles")
     )
