@@ -135,10 +135,11 @@ def emp_payroll_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emp_departments_with_names(spark: SparkSession, tables_dir: str,
-                               names: Sequence[str] = DEFAULT_FIRST_NAMES) -> DataFrame:
-    """Matching departments, also written as ``depno,departement`` lines to a new folder."""
+                               names: Sequence[str] = DEFAULT_FIRST_NAMES,
+                               output: str | None = None) -> DataFrame:
+    """Matching departments, also written as ``depno,departement`` lines to ``output``."""
     result = departments_with_names(_emp(spark, tables_dir), _dept(spark, tables_dir), names)
-    return write_result(result, "emp_departments_with_names", write_delimited)
+    return write_result(result, "emp_departments_with_names", write_delimited, output)
 
 
 # SQL statements of the same results, for checking --------------------------

@@ -214,11 +214,12 @@ def film_cast_size(spark: SparkSession, tables_dir: str, country: str = "US") ->
     return cast_size(films_of(fd), role_triples(roles_of(fd)), artists_of(ad), country)
 
 
-def film_artist_activity(spark: SparkSession, tables_dir: str, country: str = "US") -> DataFrame:
-    """Activity of every artist, also written as comma-separated lines to a new folder."""
+def film_artist_activity(spark: SparkSession, tables_dir: str, country: str = "US",
+                         output: str | None = None) -> DataFrame:
+    """Activity of every artist, also written as comma-separated lines to ``output``."""
     fd, ad = _docs(spark, tables_dir)
     result = artist_activity(films_of(fd), role_triples(roles_of(fd)), artists_of(ad), country)
-    return write_result(result, "film_artist_activity", write_delimited)
+    return write_result(result, "film_artist_activity", write_delimited, output)
 
 
 def artist_collaboration_distance(spark: SparkSession, tables_dir: str,

@@ -221,10 +221,11 @@ def flight_delay_by_carrier(spark: SparkSession, tables_dir: str, minutes: int =
     return delay_by_carrier(_flights(spark, tables_dir), minutes)
 
 
-def flight_top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Busiest routes, also written as ``route,frequency`` lines to a new folder."""
+def flight_top_routes(spark: SparkSession, tables_dir: str, k: int = 20,
+                      output: str | None = None) -> DataFrame:
+    """Busiest routes, also written as ``route,frequency`` lines to ``output``."""
     return write_result(top_routes(_flights(spark, tables_dir), k), "flight_top_routes",
-                        write_delimited)
+                        write_delimited, output)
 
 
 def flight_route_delay_ratio(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:

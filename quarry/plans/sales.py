@@ -73,10 +73,10 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_cells")
 
 
-def cells_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current cells of the write log, written back as the table's new contents."""
+def cells_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Current cells of the write log, written to ``output`` as the table's new contents."""
     merged = current_cells(_cells(spark, tables_dir))
-    path = new_folder(spark, "product_cells_current")
+    path = output or new_folder(spark, "product_cells_current")
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

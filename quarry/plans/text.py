@@ -77,10 +77,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
 
-def word_count_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean word counts, also written as ``word,count`` lines to a new folder."""
+def word_count_clean(spark: SparkSession, tables_dir: str,
+                     output: str | None = None) -> DataFrame:
+    """Clean word counts, also written as ``word,count`` lines to ``output``."""
     return write_result(clean_word_counts(_lines(spark, tables_dir)), "word_count_clean",
-                        write_delimited)
+                        write_delimited, output)
 
 
 def word_count_lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:

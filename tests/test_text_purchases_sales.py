@@ -124,3 +124,35 @@ def test_unparsable_price_fails(spark):
     empty = w.limit(0)
     assert [tuple(r) for r in S.stats(S.typed_sales(empty)).collect()] == [(0.0, None, None)]
     assert [tuple(r) for r in S.total(S.typed_sales(empty)).collect()] == [(0.0,)]
+
+
+def test_written_lines(spark, tables_dir, scratch):
+    from quarry.plans import employees, flights
+
+    routes = flights.flight_top_routes(spark, tables_dir, output=f"{scratch}/routes")
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/routes").collect())
+    assert lines == sorted(f"{r.route or ''},{r.frequency}" for r in routes.collect())
+    depts = employees.emp_departments_with_names(spark, tables_dir, output=f"{scratch}/depts")
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/depts").collect())
+    assert lines == sorted(f"{r.depno},{r.departement}" for r in depts.collect())
+    with pytest.raises(Exception):
+        employees.emp_departments_with_names(spark, tables_dir, output=f"{scratch}/depts")
+
+
+def test_word_count_files_refuse_existing_output(spark, scratch):
+    books = f"{scratch}/books"
+    spark.createDataFrame([("a b a",), ("",), ("b\tc",)], "value string").write.text(books)
+    got = {r.word: r.cnt for r in T.word_count_files(spark, books, f"{scratch}/out").collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["a\t2", "b\t2", "c\t1"]
+    with pytest.raises(Exception):
+        T.word_count_files(spark, books, f"{scratch}/out")
+
+
+def test_quarantine_partition(spark, tables_dir, scratch):
+    P.purchase_lines_quarantine(spark, tables_dir, lines=f"{scratch}/lines")
+    rejected = spark.read.parquet(f"{scratch}/lines/outcome=rejected")
+    want = duck(tables_dir).execute(
+        f"SELECT count(*) FROM ({P.PURCHASE_LINES_QUARANTINE_SQL}) WHERE NOT valid").fetchone()[0]
+    assert rejected.count() == want
+    assert rejected.where(F.col("reason").isNull()).count() == 0
