@@ -85,3 +85,21 @@ def test_plain_decimal_text(spark):
 def test_strict_decimal_forms(spark):
     df = spark.createDataFrame([("1e2",), (" 17.0 ",), ("-5.00",), ("+3",), (".5",), (None,)], "s string")
     assert [r[0] for r in df.select(strict_decimal("s")).collect()] == [100.0, 17.0, -5.0, 3.0, 0.5, None]
+
+
+def test_positional_fields(spark, scratch):
+    from quarry.sources.text import read_positional
+    path = os.path.join(scratch, "lines.tsv")
+    with open(path, "w") as f:
+        f.write("a\tb\tc\nd\n")
+    got = [r.first for r in read_positional(spark, path).select(
+        F.get(F.col("fields"), 0).alias("first"), F.get(F.col("fields"), 2).alias("third")).collect()]
+    assert got == ["a", "d"]
+
+
+def test_cogroup_counts_fill_missing_sides(spark):
+    from quarry.operators.relational import cogroup_counts
+    left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
+    right = spark.createDataFrame([("b",), ("c",)], "k string")
+    got = sorted((r.k or "", r.l, r.r) for r in cogroup_counts(left, right, "k", "l", "r").collect())
+    assert got == [("", 1, 0), ("a", 2, 0), ("b", 1, 1), ("c", 0, 1)]
