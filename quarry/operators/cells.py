@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import strict_decimal, lenient_decimal
+from quarry.functions.numbers import lenient_decimal, strict_decimal
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -92,8 +92,8 @@ def typed_sales(writes: DataFrame, strict: bool = True) -> DataFrame:
         writes,
         {"product": ("cf", "product"), "town": ("cf", "town"), "price": ("cf", "price")},
     )
-    parse = strict_decimal if strict else (lambda c, what=None: lenient_decimal(c))
-    return rows.withColumn("price", parse(F.col("price"), "price"))
+    price = strict_decimal(F.col("price"), "price") if strict else lenient_decimal(F.col("price"))
+    return rows.withColumn("price", price)
 
 
 def rows_to_cells(

@@ -1,12 +1,10 @@
 import datetime as dt
 import os
-from collections import Counter
 
 import pytest
 
 from quarry.plans.text import lowercase_word_counts
-from quarry.streaming import jobs, topics
-from quarry.streaming.word_count import latest_counts, start_changelog
+from quarry.streaming import jobs
 
 SCHEMA = ("topic string, partition_id int, stream_offset long, msg_key string, msg_value string, "
           "ts timestamp")

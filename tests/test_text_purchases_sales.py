@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quarry.plans import purchases as P
 from quarry.plans import sales as S
 from quarry.plans import text as T
-from tests.support import assert_same_rows, check_against_sql, duck, rows_of_spark
+from tests.support import check_against_sql, duck, rows_of_spark
 
 DIRS = ["tables_dir", "odd_tables_dir"]
 
