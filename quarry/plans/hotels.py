@@ -420,10 +420,11 @@ def hotel_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_by_city(partitioned, r)
 
 
-def hotel_top_clients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def hotel_top_clients(spark: SparkSession, tables_dir: str, k: int = 10,
+                      buckets: int = 4) -> DataFrame:
     """Top clients, reading the bookings from a copy bucketed by client_id."""
     g, r = _tables(spark, tables_dir, "guests", "reservations")
-    bucketed = load_bucketed_reservations(r, booking_database(spark))
+    bucketed = load_bucketed_reservations(r, booking_database(spark), buckets)
     return top_clients(bucketed, g, k)
 
 
@@ -448,9 +449,9 @@ def hotel_partitioned_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_partitioned_hotels(h, booking_database(spark))
 
 
-def hotel_bucketed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotel_bucketed_load(spark: SparkSession, tables_dir: str, buckets: int = 4) -> DataFrame:
     (r,) = _tables(spark, tables_dir, "reservations")
-    return load_bucketed_reservations(r, booking_database(spark))
+    return load_bucketed_reservations(r, booking_database(spark), buckets)
 
 
 def hotel_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
