@@ -16,25 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_local_root: list[str] = []
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a fresh temporary folder is registered as the
-    checkpoint folder; on a cluster an unset value is an error, because a
-    folder local to the driver is invisible to executors.
+    session runs in local mode, one temporary folder per process is used; on
+    a cluster an unset value is an error, because a folder local to the
+    driver is invisible to executors.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        if not _local_root:
+            _local_root.append(tempfile.mkdtemp(prefix="quarry-"))
+        root = _local_root[0]
     return root.rstrip("/")
 
 

@@ -24,7 +24,11 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-"))
+        # The setting cannot change on a running session; start one that has it.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir",
+                                 tempfile.mkdtemp(prefix="quarry-tests-")).getOrCreate()
+        session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
