@@ -37,6 +37,25 @@ def hot_keys(df: DataFrame, key: str, parts: int | None = None) -> list:
     return [r[0] for r in counts.where(F.col("_n") > F.lit(threshold)).select(key).collect()]
 
 
+def hot_keys_by_column(df: DataFrame, keys: list[str], parts: int | None = None) -> dict:
+    """``hot_keys`` for several key columns from one pass over ``df`` (grouping sets)."""
+    spark = df.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    if total == 0:
+        return {k: [] for k in keys}
+    counts = (df.groupingSets([[k] for k in keys], *keys)
+              .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")))
+    hot = counts.where(F.col("_n") > F.lit(total / parts)).collect()
+    found = {k: [] for k in keys}
+    for row in hot:
+        for i, k in enumerate(keys):
+            # In the set grouped by column i, every other column is rolled up (bit set).
+            if row["_set"] == (2 ** len(keys) - 1) - 2 ** (len(keys) - 1 - i) and row[k] is not None:
+                found[k].append(row[k])
+    return found
+
+
 def split_hot_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
                    parts: int | None = None, keys: list | None = None) -> DataFrame:
     """``big.join(other, key, how)`` with the rows of hot keys joined by broadcast.

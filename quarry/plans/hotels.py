@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
-from quarry.operators.skew import hot_keys, split_hot_join
+from quarry.operators.skew import hot_keys_by_column, split_hot_join
 from quarry.operators.warehouse import (
     append_delimited,
     create_database,
@@ -70,10 +70,11 @@ def with_names(r: DataFrame, g: DataFrame, h: DataFrame, hotel_cols: list[str])
     instead the clients and hotels holding a large share of the bookings are
     joined by a bounded broadcast (see :mod:`quarry.operators.skew`).
     """
+    hot = hot_keys_by_column(r.select("client_id", "hotel_id"), ["client_id", "hotel_id"])
     named = split_hot_join(r, g.select("client_id", F.col("nom").alias("client_nom")),
-                           "client_id", keys=hot_keys(r, "client_id"))
+                           "client_id", keys=hot["client_id"])
     return split_hot_join(named, h.select("hotel_id", *hotel_cols), "hotel_id",
-                          keys=hot_keys(r, "hotel_id"))
+                          keys=hot["hotel_id"])
 
 
 def booking_details(r: DataFrame, g: DataFrame, h: DataFrame, n: int = 20) -> DataFrame:

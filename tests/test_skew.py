@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from quarry.operators.skew import hot_keys, split_hot_join
+from quarry.operators.skew import hot_keys, hot_keys_by_column, split_hot_join
 from tests.support import assert_same_rows, rows_of_spark
 
 
@@ -26,3 +26,12 @@ def test_split_join_equals_plain_join(spark):
         assert_same_rows(got, want)
     plan = split_hot_join(fact, dim, "hotel_id", parts=8)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_hot_keys_by_column_match_single_passes(spark):
+    fact = _fact(spark).withColumn("client_id", F.when(F.col("reservation_id") % 3 == 0, F.lit(7))
+                                   .otherwise(F.col("reservation_id")))
+    both = hot_keys_by_column(fact, ["hotel_id", "client_id"], parts=4)
+    assert both == {"hotel_id": hot_keys(fact, "hotel_id", parts=4),
+                    "client_id": hot_keys(fact, "client_id", parts=4)}
+    assert both["hotel_id"] == [1] and both["client_id"] == [7]
