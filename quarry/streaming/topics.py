@@ -19,26 +19,29 @@ def read_stream(spark: SparkSession, path: str, like: DataFrame | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """Subscribe to a topic, starting at the earliest record.
 
-    For a folder source ``like`` gives the schema; ``files_per_batch`` bounds a
-    micro-batch.  For Kafka pass ``fmt='kafka'`` and the connector options.
+    For a folder source ``path`` is the folder, ``like`` gives the schema and
+    ``files_per_batch`` bounds a micro-batch.  For Kafka (``fmt='kafka'``)
+    ``path`` is the topic name and ``options`` carry the connector settings
+    (``kafka.bootstrap.servers`` and so on); records come out with the same
+    columns as the folder source.
     """
     reader = spark.readStream.format(fmt)
-    if fmt == "kafka":
-        reader = reader.option("startingOffsets", "earliest")
-    if like is not None:
+    if like is not None and fmt != "kafka":
         reader = reader.schema(like.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "kafka":
+        reader = reader.option("subscribe", path).option("startingOffsets", "earliest")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.load(path) if fmt != "kafka" else reader.load()
-    if fmt == "kafka":
-        df = df.select(F.col("topic"), F.col("partition").alias("partition_id"),
-                       F.col("offset").alias("stream_offset"),
-                       F.col("key").cast("string").alias("msg_key"),
-                       F.col("value").cast("string").alias("msg_value"),
-                       F.col("timestamp").alias("ts"))
-    return df
+    if fmt != "kafka":
+        return reader.load(path)
+    return reader.load().select(
+        F.col("topic"), F.col("partition").alias("partition_id"),
+        F.col("offset").alias("stream_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("ts"))
 
 
 def line_records(lines: DataFrame) -> DataFrame:
@@ -51,21 +54,26 @@ def publish(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
             options: Mapping[str, str] | None = None) -> StreamingQuery:
     """Send a stream of ``(msg_key, msg_value)`` records to a topic until the input is drained.
 
-    Kafka writes wait for all in-sync replicas (``acks=all``) with an
-    idempotent producer; the folder sink commits each batch through its
-    metadata log.  Re-running with the same checkpoint sends nothing twice.
+    The folder sink (``sink`` is the folder) commits each batch through its
+    metadata log, so a record counts only once it is committed and re-running
+    with the same checkpoint writes nothing twice.  For Kafka (``sink`` is the
+    topic) each send waits for all in-sync replicas (``acks=all``) with an
+    idempotent producer; Spark's Kafka sink is at-least-once, so a batch
+    retried after a failure may be sent again.
     """
     writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if fmt == "kafka":
-        writer = (writer.format("kafka")
+        writer = (records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+                  .writeStream.option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True)
+                  .format("kafka").option("topic", sink)
                   .option("kafka.acks", "all")
                   .option("kafka.enable.idempotence", "true"))
-        records_out = writer
     else:
-        records_out = writer.format(fmt).option("path", sink)
+        writer = writer.format(fmt).option("path", sink)
     for k, v in (options or {}).items():
-        records_out = records_out.option(k, v)
-    return records_out.start()
+        writer = writer.option(k, v)
+    return writer.start()
 
 
 # State store used by the stateful stream queries: RocksDB keeps state off the JVM
