@@ -61,16 +61,14 @@ def publish(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
     idempotent producer; Spark's Kafka sink is at-least-once, so a batch
     retried after a failure may be sent again.
     """
-    writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if fmt == "kafka":
         writer = (records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-                  .writeStream.option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True)
-                  .format("kafka").option("topic", sink)
+                  .writeStream.format("kafka").option("topic", sink)
                   .option("kafka.acks", "all")
                   .option("kafka.enable.idempotence", "true"))
     else:
-        writer = writer.format(fmt).option("path", sink)
+        writer = records.writeStream.format(fmt).option("path", sink)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     return writer.start()
