@@ -1,5 +1,6 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quarry.operators.cells import current_cells, lookup, merge_writes
 
@@ -47,3 +48,29 @@ def test_reapplying_any_subset_changes_nothing(spark, writes, data):
     for row_key in {w[0] for w in writes}:
         cell = want.get((row_key, "cf", "price"))
         assert keys[row_key] == (cell[0] if cell else None)
+
+
+def test_replace_cells_table_twice_leaves_same_cells(spark):
+    import pytest
+
+    from quarry.operators.cells import replace_cells_table, rows_to_cells
+    from quarry.session import new_folder, run_token
+
+    # Made-up staff rows; the second row repeats the first whole.
+    staff = spark.createDataFrame(
+        [(1, "Roy", "Ana", 10, 61000.5), (1, "Roy", "Ana", 10, 61000.5), (2, None, "Bo", None, 0.0)],
+        "id long, nom string, prenom string, depno int, salaire double")
+    families = {"PersonalData": ["nom", "prenom"], "ProfessionalData": ["depno", "salaire"]}
+    cells = rows_to_cells(staff, "id", families, 7)
+    db = f"cells_{run_token()}"
+    loc = new_folder(spark, db)
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{loc}'")
+    first = sorted(tuple(r) for r in replace_cells_table(
+        spark, cells, f"{db}.staff", list(families), f"{loc}/staff").collect())
+    second = sorted(tuple(r) for r in replace_cells_table(
+        spark, cells, f"{db}.staff", list(families), f"{loc}/staff").collect())
+    assert first == second
+    assert len(first) == 6
+    bad = cells.withColumn("family", F.lit("Other"))
+    with pytest.raises(Exception, match="undeclared family"):
+        replace_cells_table(spark, bad, f"{db}.other", list(families), f"{loc}/other")
