@@ -122,7 +122,7 @@ def upsert_by_key(
             .join(incoming.select(key), key, "left_anti"))
     merged = materialize(kept.unionByName(incoming.select(*columns)).select(*columns), "merge")
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        merged.write.insertInto(table, overwrite=True)
+        merged.hint("rebalance", "_bucket").write.insertInto(table, overwrite=True)
     return spark.table(table).drop("_bucket")
 
 
