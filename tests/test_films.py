@@ -93,3 +93,27 @@ def test_json_files_independent_of_split_size(spark, tables_dir, scratch, split_
         "rejected": con.execute(f"SELECT count(*) FROM ({M.FILM_DOC_REJECTS_SQL})").fetchone()[0],
     }
     assert got == want
+
+
+def test_csv_outputs_round_trip(spark, tables_dir, scratch):
+    fd = spark.read.parquet(f"{tables_dir}/film_docs.parquet")
+    ad = spark.read.parquet(f"{tables_dir}/artist_docs.parquet")
+    _write_concatenated(spark, fd, f"{scratch}/films")
+    _write_concatenated(spark, ad, f"{scratch}/artists")
+    M.json_files_to_csv(spark, f"{scratch}/films", f"{scratch}/artists", f"{scratch}/out")
+
+    def read_back(name, schema):
+        return (spark.read.schema(schema).option("header", True).option("quote", '"')
+                .option("escape", '"').option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(f"{scratch}/out/{name}"))
+
+    def norm(rows):
+        return sorted(tuple(None if v == "" else v for v in r) for r in rows)
+
+    artists = read_back("artists.csv", "artist_id string, last_name string, first_name string, "
+                                       "birth_date string")
+    assert norm(artists.collect()) == norm(M.artists_of(ad).collect())
+    films = read_back("films.csv", "film_id string, title string, year int, genre string, "
+                                   "country string, director_id string")
+    assert norm(films.collect()) == norm(M.films_of(fd).collect())
