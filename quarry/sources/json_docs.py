@@ -43,9 +43,9 @@ def read_concatenated(spark: SparkSession, path: str) -> DataFrame:
     ``(file_name, body)``.
     """
     raw = spark.read.option("lineSep", "\n{").text(path)
-    body = F.when(F.col("value").startswith("{"), F.col("value")).otherwise(
-        F.concat(F.lit("{"), F.col("value"))
-    )
+    # A byte-order mark or blank lines may precede a file's first object.
+    text = F.regexp_replace(F.col("value"), r"\A[\x{FEFF}\s]+", "")
+    body = F.when(text.startswith("{"), text).otherwise(F.concat(F.lit("{"), text))
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.regexp_replace(body, r"\n\z", "").alias("body"),

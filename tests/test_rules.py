@@ -109,3 +109,11 @@ def test_long_stays_and_luxury_rules(spark):
     assert lux == [("Dupont Jean", "a@x")]
     assert [tuple(x) for x in H.luxury_clients(g, r, h, above=3).collect()] == [
         ("Dupont Jean", "a@x"), ("Roy Ana", "r@x")]
+
+
+def test_concatenated_reader_tolerates_leading_mark(spark, scratch):
+    from quarry.sources.json_docs import read_concatenated
+    with open(f"{scratch}/docs.json", "w", encoding="utf-8") as f:
+        f.write('\ufeff\n{\n  "a": 1\n}\n{\r\n  "b": 2\r\n}\n')
+    bodies = [r.body for r in read_concatenated(spark, f"{scratch}/docs.json").collect()]
+    assert [b.replace("\r", "").replace("\n", "").replace(" ", "") for b in bodies] == ['{"a":1}', '{"b":2}']
