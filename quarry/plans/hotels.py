@@ -63,7 +63,7 @@ def in_city(h: DataFrame, city: str = "Paris") -> DataFrame:
     return h.where(F.col("ville") == F.lit(city)).select("hotel_id", "nom", "ville", "etoiles")
 
 
-def with_names(r: DataFrame, g: DataFrame, h: DataFrame, hotel_cols: list[str]) -> DataFrame:
+def with_names(r: DataFrame, g: DataFrame, h: DataFrame, hotel_cols: list) -> DataFrame:
     """Bookings matched to their client's name and to ``hotel_cols`` of their hotel.
 
     Every booking row survives, so the totals-first approach does not apply;

@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import hotels as H
-from tests.support import check_against_sql, duck
+from tests.support import assert_same_rows, check_against_sql, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (H.hotel_list_clients, H.HOTEL_LIST_CLIENTS_SQL, False),
@@ -35,3 +35,19 @@ def test_matches_sql(spark, tables_dir, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd_tables_dir, job, sql, ordered):
     check_against_sql(job(spark, odd_tables_dir), duck(odd_tables_dir), sql, ordered=ordered)
+
+
+def test_hot_key_split_on_real_tables(spark, tables_dir):
+    from quarry.operators.skew import hot_keys
+    from quarry.session import session_conf
+
+    # With 2000 partitions a key is hot above 1/2000 of the bookings, so many keys take the
+    # broadcast side of the split and the rest the shuffled side.
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        r = spark.read.parquet(f"{tables_dir}/reservations.parquet")
+        assert len(hot_keys(r, "hotel_id")) > 0
+        rows = rows_of_spark(H.hotel_client_hotels(spark, tables_dir))
+        details = rows_of_spark(H.hotel_booking_details(spark, tables_dir))
+    con = duck(tables_dir)
+    assert_same_rows(rows, rows_of_duck(con, H.HOTEL_CLIENT_HOTELS_SQL))
+    assert_same_rows(details, rows_of_duck(con, H.HOTEL_BOOKING_DETAILS_SQL))
