@@ -115,6 +115,9 @@ def upsert_by_key(
     incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket)
     if not spark.catalog.tableExists(table):
         create_table(spark, table, incoming.schema, location, partitioned_by="_bucket")
+        # A new table has nothing to keep: the batch is its whole content.
+        incoming.hint("rebalance", "_bucket").write.insertInto(table)
+        return spark.table(table).drop("_bucket")
     current = spark.table(table)
     columns = current.columns
     touched = incoming.select("_bucket").distinct()
