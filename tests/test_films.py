@@ -117,3 +117,13 @@ def test_csv_outputs_round_trip(spark, tables_dir, scratch):
     films = read_back("films.csv", "film_id string, title string, year int, genre string, "
                                    "country string, director_id string")
     assert norm(films.collect()) == norm(M.films_of(fd).collect())
+
+
+def test_cast_join_hot_split_on_real_tables(spark, tables_dir):
+    from quarry.session import session_conf
+
+    # With 2000 partitions every artist above 1/2000 of the cast entries is joined by broadcast.
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        got = M.film_cast_details(spark, tables_dir).collect()
+    check_against_sql(spark.createDataFrame(got, M.film_cast_details(spark, tables_dir).schema),
+                      duck(tables_dir), M.FILM_CAST_DETAILS_SQL)
