@@ -46,11 +46,9 @@ def per_hotel(r: DataFrame) -> DataFrame:
 
 
 def per_client(r: DataFrame) -> DataFrame:
-    """Bookings, spend, priced bookings and nights per client_id."""
+    """Bookings and nights (check-out minus check-in, summed) per client_id."""
     return r.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("prix_total").alias("spend"),
-        F.count("prix_total").alias("priced"),
         F.sum(F.datediff("date_fin", "date_debut")).alias("nights"),
     )
 
