@@ -103,3 +103,11 @@ def test_cogroup_counts_fill_missing_sides(spark):
     right = spark.createDataFrame([("b",), ("c",)], "k string")
     got = sorted((r.k or "", r.l, r.r) for r in cogroup_counts(left, right, "k", "l", "r").collect())
     assert got == [("", 1, 0), ("a", 2, 0), ("b", 1, 1), ("c", 0, 1)]
+
+
+def test_conditional_counts_treat_null_as_not_matching(spark):
+    from quarry.operators.relational import conditional_counts
+    df = spark.createDataFrame([("x", 20), ("x", None), ("x", 10), (None, 30)], "k string, d int")
+    got = {r.k: (r.total, r.matching, r.ratio) for r in
+           conditional_counts(df, ["k"], F.col("d") > 15, counted=F.col("k")).collect()}
+    assert got == {"x": (3, 1, 1 / 3), None: (0, 1, None)}
