@@ -20,93 +20,19 @@ more candidates through to the join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.hashing import bit_set, in_set
 from quarry.llm.texts import map_texts
+from quarry.llm.words import Words
 from quarry.session import materialize
 
 WINDOW = 13
 SHINGLE = 5
-# A bit set holds 64 bits in each of this many slots: 8 MB.
-SLOTS = 1 << 20
-
-_WORD = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
-# A-Z in lower case, everything that is in no word a blank.
-_NORMAL = bytes(c if c in _WORD else 32 for c in bytes(range(256)).lower())
-_BASE = 0x9E3779B97F4A7C15
-
-
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and their inverses."""
-    made = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        factors = np.full(1 << bits, base, np.uint64)
-        factors[0] = 1
-        made.append(np.multiply.accumulate(factors))
-    return made[0], made[1]
-
-
-class Words:
-    """The words of a list of texts, with a 64-bit fingerprint for each."""
-
-    def __init__(self, texts: list[str]):
-        raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-        self.buffer = b" ".join([*raw, b""]).translate(_NORMAL)
-        letters = np.frombuffer(self.buffer, np.uint8)
-        inside = np.r_[False, letters != 32, False]
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self.starts, self.ends = edges[::2], edges[1::2]
-        power, inverse = _powers(max(20, len(letters).bit_length()))
-        sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(letters * power[:len(letters)], out=sums[1:])
-        self.prints = (sums[self.ends] - sums[self.starts]) * inverse[self.starts]
-        self.prints ^= self.prints >> np.uint64(29)
-        bounds = np.cumsum([0] + [len(r) + 1 for r in raw])
-        # The first word of each text, and one past the last.
-        self.firsts = np.searchsorted(self.starts, bounds)
-        self.owner = np.repeat(np.arange(len(raw)), np.diff(self.firsts))
-
-    def runs(self, length: int, at: np.ndarray | None = None) -> np.ndarray:
-        """Fingerprints of ``length`` consecutive words, from every word or those in ``at``."""
-        if at is None:
-            at = np.arange(max(0, len(self.prints) - length + 1))
-        total = np.full(len(at), length, np.uint64)
-        for step in range(length):
-            total = total * np.uint64(0xD6E8FEB86659FD93) + self.prints[at + step]
-        total ^= total >> np.uint64(32)
-        return total * np.uint64(0xD6E8FEB86659FD93)
-
-    def within(self, at: np.ndarray, length: int) -> np.ndarray:
-        """Which runs of ``length`` words from ``at`` stay inside one text."""
-        inside = (at >= 0) & (at + length <= len(self.prints))
-        inside[inside] = self.owner[at[inside]] == self.owner[at[inside] + length - 1]
-        return inside
-
-    def text(self, at: int, length: int) -> str:
-        return b" ".join(self.buffer[self.starts[at]:self.ends[at + length - 1]].split()).decode(
-            "utf-8", "surrogatepass")
-
-
-def _bit_set(prints: DataFrame, column: str) -> np.ndarray:
-    """A bit for each value of ``column``; the driver gets one row per slot at most."""
-    value = F.col(column)
-    rows = (prints.select(F.shiftrightunsigned(value, 44).alias("slot"),
-                          F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
-            .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas())
-    found = np.zeros(SLOTS, np.int64)
-    found[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return found.view(np.uint64)
-
-
-def _in_set(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    return bits[prints >> np.uint64(44)] >> (prints & np.uint64(63)) & np.uint64(1) == 1
-
 
 def _windows(items: list[str]) -> list[list]:
     """Per item its windows: the words, their number, a fingerprint, and those of the shingles."""
@@ -132,7 +58,7 @@ def _shingle_counts(docs: DataFrame, text: str, shingles: np.ndarray, sizes: lis
                 words, found = Words(batch.column(0).slice(at, 500).to_pylist()), []
                 for size in sizes:
                     prints = words.runs(size)
-                    hits = np.flatnonzero(_in_set(shared.value, prints))
+                    hits = np.flatnonzero(in_set(shared.value, prints))
                     found.append(prints[hits[words.within(hits, size)]])
                 values, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)],
@@ -161,23 +87,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     sizes = sorted({min(SHINGLE, n) for n in lengths})
     if lengths:
         shingles = windows.select("print", F.explode("shingles").alias("shingle"))
-        counts = _shingle_counts(docs, text, _bit_set(shingles, "shingle"), sizes)
+        counts = _shingle_counts(docs, text, bit_set(shingles, "shingle"), sizes)
         rarest = (shingles.distinct().join(counts, "shingle", "left").groupBy("print")
                   .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle")).alias("first")))
         # A shingle that no document holds rules its windows out.
-        keys = sc.broadcast(_bit_set(rarest.where("first.n > 0").select("first.shingle"), "shingle"))
-        whole = sc.broadcast(_bit_set(windows, "print"))
+        keys = sc.broadcast(bit_set(rarest.where("first.n > 0").select("first.shingle"), "shingle"))
+        whole = sc.broadcast(bit_set(windows, "print"))
 
     def scan(texts: list[str]) -> list[list]:
         words = Words(texts)
         found: list[list[dict]] = [[] for _ in texts]
-        near = {size: np.flatnonzero(_in_set(keys.value, words.runs(size))) for size in sizes}
+        near = {size: np.flatnonzero(in_set(keys.value, words.runs(size))) for size in sizes}
         for length in lengths:
             size = min(SHINGLE, length)
             places = near[size][:, None] - np.arange(length - size + 1)
             places = np.unique(places)
             places = places[words.within(places, length)]
-            places = places[_in_set(whole.value, words.runs(length, places))]
+            places = places[in_set(whole.value, words.runs(length, places))]
             for at in places.tolist():
                 owner = words.owner[at]
                 found[owner].append({"at": at - int(words.firsts[owner]), "length": length,

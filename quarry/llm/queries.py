@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.contamination import find_contamination
+from quarry.llm.languages import guess_languages, language_samples
+from quarry.llm.licenses import find_licenses
 from quarry.llm.packing import pack_documents
+from quarry.llm.pages import extract_text, fit_extraction
+from quarry.llm.repeats import keyed_texts, remove_repeats
 from quarry.llm.secrets import KINDS, scan_secrets
 from quarry.llm.simhash import simhash_components
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
+from quarry.llm.vectors import scaled, top_k
 from quarry.tables import read_table
 
 
@@ -18,6 +23,20 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when 200-byte strings that occur elsewhere, too, are removed."""
+    texts = keyed_texts(read_table(spark, tables_dir, "documents"))
+    changed = remove_repeats(texts).select(
+        "doc", "copy", F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"]).alias("removed"),
+        F.size("runs").cast("long").alias("runs"), F.sha2("kept", 256).alias("kept"))
+    return (texts.select("doc_id", "doc", "copy", F.length("raw").cast("long").alias("n_bytes"),
+                         F.sha2("raw", 256).alias("whole"))
+            .join(changed, ["doc", "copy"], "left")
+            .select("doc_id", "n_bytes", F.coalesce("removed", F.lit(0).cast("long")).alias("n_removed"),
+                    F.coalesce("runs", F.lit(0).cast("long")).alias("n_spans"),
+                    F.coalesce("kept", "whole").alias("kept_sha256")))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each document is toxic, learned from the labels of four folds in five."""
     docs = read_table(spark, tables_dir, "documents")
@@ -63,3 +82,37 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near copies it belongs to."""
     found = simhash_components(read_table(spark, tables_dir, "documents"), words=4, bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner products for every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), scaled(F.col("embedding"), 1024).alias("vector"))
+    found = top_k(vectors, vectors.where("id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three folds in four."""
+    docs = read_table(spark, tables_dir, "documents")
+    samples = language_samples(docs.where(~_held_out(4, 2)))
+    return guess_languages(docs, samples, ["doc_id"]).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of each document, as name:start:end with the share of the notice's words found."""
+    found = find_licenses(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    return found.select(
+        "doc_id", F.size("licenses").cast("long").alias("n_licenses"),
+        F.concat_ws(",", F.array_sort(F.array_distinct("licenses.license"))).alias("licenses"),
+        F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("coverage"),
+        F.concat_ws(",", F.transform("licenses", lambda x: F.concat_ws(
+            ":", x["license"], x["start"].cast("string"), x["end"].cast("string")))).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return (extract_text(pages, fit_extraction(pages), ["page_id", "url"])
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
