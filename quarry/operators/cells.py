@@ -92,8 +92,10 @@ def typed_sales(writes: DataFrame, strict: bool = True) -> DataFrame:
         writes,
         {"product": ("cf", "product"), "town": ("cf", "town"), "price": ("cf", "price")},
     )
-    price = strict_decimal(F.col("price"), "price") if strict else lenient_decimal(F.col("price"))
-    return rows.withColumn("price", price)
+    if strict:
+        # In a filter the check also runs for readers that leave the price out.
+        rows = rows.where(F.col("price").isNull() | strict_decimal(F.col("price"), "price").isNotNull())
+    return rows.withColumn("price", lenient_decimal(F.col("price")))
 
 
 def rows_to_cells(

@@ -31,13 +31,12 @@ KEEP = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "
 
 
 def labelled(f: DataFrame, minutes: int = 15) -> DataFrame:
-    """Flown flights with a known delay, their features and the late label."""
-    flown = scheduled(f).where(~F.col("Cancelled").eqNullSafe(1) & ~F.col("Diverted").eqNullSafe(1)
-                               & F.col("ArrDelay").isNotNull())
-    return flown.select(
+    """Scheduled flights, their features and the late label, null where none arrived as planned."""
+    flown = ~F.col("Cancelled").eqNullSafe(1) & ~F.col("Diverted").eqNullSafe(1)
+    return scheduled(f).select(
         *KEEP, "DayOfWeek", "CRSElapsedTime", "Distance",
         F.floor(F.col("CRSDepTime") / 100).cast("int").alias("dep_hour"),
-        (F.col("ArrDelay") > F.lit(minutes)).cast("double").alias("label"),
+        F.when(flown, (F.col("ArrDelay") > F.lit(minutes)).cast("double")).alias("label"),
     ).fillna(0, subset=NUMERIC).fillna("?", subset=CATEGORICAL)
 
 
@@ -74,14 +73,14 @@ def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
 
 
 def held_out_split(data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Earlier years for training, the latest year for scoring."""
+    """Earlier years' flights with a known outcome for training, all of the latest year for scoring."""
     last = data.agg(F.max("Year")).first()[0]
-    return data.where(F.col("Year") < last), data.where(F.col("Year") == last)
+    return data.where((F.col("Year") < last) & F.col("label").isNotNull()), data.where(F.col("Year") == last)
 
 
 def area_under_roc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="p_late", labelCol="late_d").evaluate(
-        scored.withColumn("late_d", F.col("late").cast("double")))
+        scored.where(F.col("late").isNotNull()).withColumn("late_d", F.col("late").cast("double")))
 
 
 def flight_delay_classifier(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:

@@ -43,8 +43,8 @@ def read_concatenated(spark: SparkSession, path: str) -> DataFrame:
     ``(file_name, body)``.
     """
     raw = spark.read.option("lineSep", "\n{").text(path)
-    # A byte-order mark or blank lines may precede a file's first object.
-    text = F.regexp_replace(F.col("value"), r"\A[\x{FEFF}\s]+", "")
+    # A byte-order mark may precede a file's first object; blank lines there are a piece of their own.
+    text = F.regexp_replace(F.col("value"), r"\A\x{FEFF}", "")
     body = F.when(text.startswith("{"), text).otherwise(F.concat(F.lit("{"), text))
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -63,8 +63,15 @@ def _computed_once(*cols: Column) -> Column:
 
 
 def _is_object(body: Column, keys: Column) -> Column:
-    """The body parsed as exactly one JSON object."""
-    return keys.isNotNull() & body.rlike(r"\}\s*\z")
+    """Whether the body is exactly one JSON object, with nothing after it.
+
+    The body is read as the first of two values of an object; anything but one
+    whole value changes what is found beside it.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    around = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "map<string, string>", strict)
+    return (keys.isNotNull() & body.rlike(r"\A\s*\{")
+            & F.coalesce((F.size(around) == 2) & (around["end"] == "1") & around["body"].isNotNull(), F.lit(False)))
 
 
 def _first_missing(keys: Column, required: list[str]) -> Column:

@@ -98,17 +98,17 @@ def test_long_stays_and_luxury_rules(spark):
         (3, 2, 11, d(2023, 1, 1), None, None),
         (4, 3, 12, d(2023, 1, 1), d(2023, 1, 9), None),
     ], SCHEMA)
-    g = spark.createDataFrame([(1, "Dupont Jean", "a@x"), (2, "Dupont Jean", None), (3, "Roy Ana", "r@x")],
+    g = spark.createDataFrame([(1, "Adam Noé", "a@x"), (2, "Adam Noé", None), (3, "Roy Ana", "r@x")],
                               "client_id long, nom string, email string")
     h = spark.createDataFrame([(10, "A", "Nice", 5), (11, "B", "Lyon", None), (12, "C", "Nice", 4)],
                               "hotel_id long, nom string, ville string, etoiles int")
     stays = [tuple(x) for x in H.long_stay_clients(g, r).collect()]
-    # Dupont Jean's nights sum to 3 - 1 = 2, not above the threshold of 2.
+    # Adam Noé's nights sum to 3 - 1 = 2, not above the threshold of 2.
     assert stays == [("Roy Ana", 1, 8)]
     lux = [tuple(x) for x in H.luxury_clients(g, r, h).collect()]
-    assert lux == [("Dupont Jean", "a@x")]
+    assert lux == [("Adam Noé", "a@x")]
     assert [tuple(x) for x in H.luxury_clients(g, r, h, above=3).collect()] == [
-        ("Dupont Jean", "a@x"), ("Roy Ana", "r@x")]
+        ("Adam Noé", "a@x"), ("Roy Ana", "r@x")]
 
 
 def test_concatenated_reader_tolerates_leading_mark(spark, scratch):

@@ -73,7 +73,7 @@ def test_warehouse_files_append_twice_doubles(spark, scratch):
     db = f"hb_{run_token()}"
     loc = new_folder(spark, db)
     with open(f"{scratch}/clients.txt", "w") as f:
-        f.write("1,Dupont Jean,j@example.org,0612345678\n2,Martin Anne,,\n")
+        f.write("1,Adam Noé,j@example.org,0612345678\n2,Martin Anne,,\n")
     with open(f"{scratch}/hotels.txt", "w") as f:
         f.write("10,Grand,Paris,5\n11,Petit,,\n")
     with open(f"{scratch}/res.txt", "w") as f:
