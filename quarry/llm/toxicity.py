@@ -37,6 +37,8 @@ NEAR = 5
 WORD = re.compile(r"[^\W_]+")
 # A word with digits or signs between or after letters, as in "1d1ot" or "st*pid".
 DODGED = re.compile(r"[A-Za-z0-9@$!*|]*(?:[A-Za-z][0-9@$*!|]+|[0-9@$]+[A-Za-z])[A-Za-z0-9@$*!|]*[A-Za-z]")
+# What such words have in common; most texts have none and are spared the search for whole words.
+DODGE = re.compile(r"[A-Za-z][0-9@$*!|]+[A-Za-z]")
 UNDODGE = str.maketrans("013457@$!|", "oieastasil")
 # "You" and "your" in English, German, French and Spanish.
 SECOND_PERSON = frozenset("""
@@ -83,7 +85,7 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     hits = [i for i, g in enumerate(grades) if g] if any(grades) else []
     counts = [sum(grades[i] == g for i in hits) for g in (1, 2, 3)]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
-    dodged = [w.lower().translate(UNDODGE) for w in DODGED.findall(text)]
+    dodged = [w.lower().translate(UNDODGE) for w in (DODGED.findall(text) if DODGE.search(text) else [])]
     caught = sum(lexicon[w] > 1 for w in dodged)
     total = max(1, len(words))
     return [float(np.log1p(len(words))), *(100 * n / total for n in counts), *map(float, counts),
