@@ -301,3 +301,36 @@ SELECT carrier, year, CarrierDelay, WeatherDelay, NASDelay, SecurityDelay, LateA
        CASE WHEN total <> 0 THEN SecurityDelay / total END,
        CASE WHEN total <> 0 THEN LateAircraftDelay / total END
 FROM t"""
+
+
+def network_changes(f: DataFrame) -> DataFrame:
+    """Routes opened, dropped and kept from each year to the next, with their flights in both.
+
+    Only years whose calendar year before has flights, too, are compared.
+    """
+    flown = f.where((F.col("Year") > 1900) & ~F.col("Cancelled").eqNullSafe(1)
+                    & F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+    counts = flown.groupBy(F.col("Year").alias("year"), F.col("Origin").alias("origin"),
+                           F.col("Dest").alias("dest")).agg(F.count("*").alias("flights"))
+    before = counts.withColumnRenamed("flights", "flights_before").withColumn("year", F.col("year") + 1)
+    compared = counts.select("year").distinct().join(before.select("year").distinct(), "year")
+    status = (F.when(F.col("flights_before") == 0, "opened").when(F.col("flights") == 0, "dropped")
+              .otherwise("kept"))
+    return (counts.join(before, ["year", "origin", "dest"], "full").join(compared, "year", "left_semi")
+            .fillna(0, ["flights_before", "flights"])
+            .select("year", "origin", "dest", "flights_before", "flights", status.alias("status")))
+
+
+def flight_network_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network_changes(read_table(spark, tables_dir, "flights"))
+
+
+FLIGHT_NETWORK_CHANGES_SQL = """
+WITH kept AS (SELECT * FROM flights WHERE Year > 1900 AND Cancelled IS DISTINCT FROM 1
+              AND Origin IS NOT NULL AND Dest IS NOT NULL),
+years AS (SELECT DISTINCT Year FROM kept WHERE Year - 1 IN (SELECT Year FROM kept)),
+both_years AS (
+  SELECT y.Year AS year, k.Origin AS origin, k.Dest AS dest, count(*) FILTER (k.Year < y.Year) AS flights_before,
+         count(*) FILTER (k.Year = y.Year) AS flights
+  FROM years y JOIN kept k ON k.Year IN (y.Year, y.Year - 1) GROUP BY ALL)
+SELECT *, CASE WHEN flights_before = 0 THEN 'opened' WHEN flights = 0 THEN 'dropped' ELSE 'kept' END FROM both_years"""

@@ -285,6 +285,21 @@ def stays_by_city_month(h: DataFrame, r: DataFrame) -> DataFrame:
     )
 
 
+def occupancy_by_city_month(h: DataFrame, rooms: DataFrame, r: DataFrame) -> DataFrame:
+    """Share of the room-nights on offer that were booked, per city and calendar month.
+
+    Hotels without a positive number of rooms are left out, with their
+    bookings.  Overbooked months give values above 1.
+    """
+    open_hotels = h.join(rooms.where("chambres > 0"), "hotel_id")
+    offered = open_hotels.groupBy(F.col("ville").alias("city")).agg(F.sum("chambres").alias("rooms"))
+    nights = stays_by_city_month(open_hotels, r)
+    room_nights = (F.col("rooms") * F.dayofmonth(F.last_day("month"))).cast("bigint")
+    return (nights.join(offered, F.col("ville").eqNullSafe(F.col("city")))
+            .select("ville", "month", "nights", room_nights.alias("room_nights"),
+                    (F.col("nights") / room_nights).alias("occupancy")))
+
+
 # Warehouse copies ------------------------------------------------------------
 
 def booking_database(spark: SparkSession, name: str = "hotel_booking") -> str:
@@ -443,6 +458,10 @@ def hotel_stays_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return stays_by_city_month(*_tables(spark, tables_dir, "hotels", "reservations"))
 
 
+def hotel_occupancy_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return occupancy_by_city_month(*_tables(spark, tables_dir, "hotels", "hotel_rooms", "reservations"))
+
+
 def hotel_partitioned_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     (h,) = _tables(spark, tables_dir, "hotels")
     return load_partitioned_hotels(h, booking_database(spark))
@@ -488,6 +507,16 @@ SELECT h.ville, CAST(date_trunc('month', n.night) AS DATE) AS month, count(*) AS
        count(DISTINCT n.booking) AS bookings
 FROM nights n JOIN hotels h ON n.hotel_id = h.hotel_id
 GROUP BY h.ville, month"""
+HOTEL_OCCUPANCY_BY_CITY_MONTH_SQL = """
+WITH usable AS (SELECT h.hotel_id, ville, chambres FROM hotels h JOIN hotel_rooms USING (hotel_id) WHERE chambres > 0),
+nights AS (
+  SELECT hotel_id, date_trunc('month', t.d) AS month
+  FROM reservations, LATERAL generate_series(CAST(date_debut AS TIMESTAMP), CAST(date_fin - 1 AS TIMESTAMP),
+                                             INTERVAL 1 DAY) AS t(d) WHERE date_fin > date_debut),
+booked AS (SELECT ville, month, count(*) AS nights FROM nights JOIN usable USING (hotel_id) GROUP BY ALL),
+offered AS (SELECT ville, sum(chambres) AS rooms FROM usable GROUP BY ville)
+SELECT b.ville, CAST(month AS DATE), nights, rooms * day(last_day(month)), nights / (rooms * day(last_day(month)))
+FROM booked b JOIN offered o ON b.ville IS NOT DISTINCT FROM o.ville"""
 HOTEL_PARTITIONED_LOAD_SQL = "SELECT hotel_id, nom, etoiles, ville FROM hotels"
 HOTEL_BUCKETED_LOAD_SQL = "SELECT * FROM reservations"
 HOTEL_LOAD_AUDIT_SQL = """

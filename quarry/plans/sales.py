@@ -10,7 +10,7 @@ decimal number fails the job rather than being skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import plain_decimal_text
@@ -164,3 +164,42 @@ SELECT DISTINCT *, CAST(1735689600000 AS BIGINT) AS version FROM (
 SALES_BY_TOWN_PRODUCT_SQL = f"""
 SELECT town, product, sum(coalesce(price, 0)) AS total, count(*) AS sales FROM {_TYPED}
 GROUP BY town, product"""
+
+
+def history(writes: DataFrame) -> DataFrame:
+    """Each state a sale has been in: its product, town and price, with the versions between which they held.
+
+    Of several writes to a cell at one version the greatest bytes count; a
+    write that changes nothing starts no new state.
+    """
+    names = ["product", "town", "price"]
+    at = writes.where((F.col("family") == "cf") & F.col("qualifier").isin(names)).groupBy("row_key", "version").agg(
+        *(F.max(F.when(F.col("qualifier") == n, F.struct("cell_value"))).alias(n) for n in names))
+    order = Window.partitionBy("row_key").orderBy("version")
+    states = at.select("row_key", "version", *(F.last(n, ignorenulls=True).over(order)["cell_value"].alias(n)
+                                               for n in names))
+    state = F.struct(*names)
+    changed = states.withColumn("before", F.lag(state).over(order)).where(
+        F.col("before").isNull() | ~F.col("before").eqNullSafe(state))
+    return changed.select("row_key", F.col("version").alias("valid_from"), F.lead("version").over(order).alias("valid_to"),
+                          *(F.col(n).cast("string").alias(n) for n in names))
+
+
+def sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history(_cells(spark, tables_dir))
+
+
+SALES_HISTORY_SQL = """
+WITH w AS (SELECT * FROM product_cells WHERE family = 'cf' AND qualifier IN ('product', 'town', 'price')),
+moments AS (SELECT DISTINCT row_key, version FROM w),
+states AS (
+  SELECT m.row_key, m.version,
+         arg_max(cell_value, (w.version, cell_value)) FILTER (qualifier = 'product') AS product,
+         arg_max(cell_value, (w.version, cell_value)) FILTER (qualifier = 'town') AS town,
+         arg_max(cell_value, (w.version, cell_value)) FILTER (qualifier = 'price') AS price
+  FROM moments m JOIN w ON w.row_key = m.row_key AND w.version <= m.version GROUP BY ALL),
+marked AS (SELECT *, row_number() OVER k AS n, lag((product, town, price)) OVER k AS before FROM states
+           WINDOW k AS (PARTITION BY row_key ORDER BY version))
+SELECT row_key, version, lead(version) OVER (PARTITION BY row_key ORDER BY version), decode(product), decode(town),
+       decode(price)
+FROM marked WHERE n = 1 OR before IS DISTINCT FROM (product, town, price)"""

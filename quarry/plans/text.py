@@ -123,3 +123,34 @@ FROM (SELECT unnest(regexp_extract_all(split_part(line, chr(9), 1), '[^ ",()*]+'
 WHERE regexp_full_match(word, '[A-Za-z0-9_]+')
 GROUP BY word"""
 WRITE_IF_ABSENT_SQL = "SELECT true AS written, count(line) AS lines FROM text_lines"
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """For each word and file: occurrences, first line, files with the word, and a relevance weight.
+
+    The weight is the word's share of the file's words times the logarithm of
+    how rare the word is among all files; a word of every file weighs nothing.
+    """
+    files = lines.agg(F.count_distinct("file_name")).first()[0]
+    counts = (lines.select("file_name", "line_no", F.explode(nonword_tokens("line")).alias("word"))
+              .where("word <> ''").groupBy("word", "file_name")
+              .agg(F.count("*").alias("cnt"), F.min("line_no").alias("first_line")))
+    sizes = counts.groupBy("file_name").agg(F.sum("cnt").alias("words"))
+    spread = counts.groupBy("word").agg(F.count("file_name").alias("files"))
+    return counts.join(sizes, "file_name").join(spread, "word").select(
+        "word", "file_name", "cnt", "first_line", "files",
+        (F.col("cnt") / F.col("words") * F.log(F.lit(float(files or 1)) / F.col("files"))).alias("weight"))
+
+
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_index(read_table(spark, tables_dir, "text_lines"))
+
+
+TEXT_SEARCH_INDEX_SQL = """
+WITH words AS (SELECT file_name, line_no, unnest(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+')) AS word
+               FROM text_lines),
+counts AS (SELECT word, file_name, count(*) AS cnt, min(line_no) AS first_line FROM words WHERE word <> '' GROUP BY ALL)
+SELECT word, file_name, cnt, first_line, count(*) OVER (PARTITION BY word) AS files,
+       cnt / sum(cnt) OVER (PARTITION BY file_name)
+       * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts"""
