@@ -10,6 +10,8 @@ Scale choices:
   decides whether the next step needs to run, and whether the frontier is
   small enough (at most ``BROADCAST_ROWS`` rows) to be broadcast, which
   leaves the edges unshuffled; beyond that a shuffled join is used.
+* Nodes and groups that hold a large share of the edges are found once, and
+  their edges are dealt over several tasks in every shuffled join.
 * The loop on the driver only reads those counts; no data passes through it.
 """
 
@@ -20,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import hot_keys, salted_join
 from quarry.session import materialize
 
 # Largest frontier, in rows, that a step broadcasts instead of shuffling.
@@ -47,6 +50,7 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst",
     links = materialize(
         edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
         .where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct(), "search_edges")
+    hot = hot_keys(links, "_s")["_s"]
     spark = edges.sparkSession
     frontier, _ = _sized(spark.range(1).select(F.lit(source).alias(node), F.lit(0).alias(depth)))
     levels = [frontier]
@@ -55,7 +59,7 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst",
         step += 1
         reached = _union(levels).select(node)
         nxt = (
-            links.join(frontier.select(F.col(node).alias("_s")), "_s", "left_semi")
+            salted_join(links, frontier.select(F.col(node).alias("_s")), "_s", "left_semi", hot=hot)
             .select(F.col("_d").alias(node))
             .distinct()
             .join(reached, node, "left_anti")
@@ -85,17 +89,18 @@ def shared_group_distances(memberships: DataFrame, source, member: str = "member
         memberships.select(F.col(member).alias("_m"), F.col(group).alias("_g"))
         .where(F.col("_m").isNotNull() & F.col("_g").isNotNull()).distinct(),
         "search_memberships")
+    hot = hot_keys(rows, "_m", "_g")
     spark = memberships.sparkSession
     frontier, _ = _sized(spark.range(1).select(F.lit(source).alias(node), F.lit(0).alias(depth)))
     levels = [frontier]
     step = 0
     while True:
         step += 1
-        groups = (rows.join(frontier.select(F.col(node).alias("_m")), "_m", "left_semi")
-                  .select("_g").distinct())
+        members = frontier.select(F.col(node).alias("_m"))
+        groups = salted_join(rows, members, "_m", "left_semi", hot=hot["_m"]).select("_g").distinct()
         reached = _union(levels).select(F.col(node).alias("_m"))
         nxt = (
-            rows.join(groups, "_g", "left_semi")
+            salted_join(rows, groups, "_g", "left_semi", hot=hot["_g"])
             .select("_m").distinct()
             .join(reached, "_m", "left_anti")
             .select(F.col("_m").alias(node), F.lit(step).alias(depth))

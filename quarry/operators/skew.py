@@ -5,74 +5,71 @@ every row must survive the join (each booking with its hotel, each cast
 entry with its artist), a key holding a third of the rows would otherwise
 make one task of the shuffled join handle a third of the data.
 
-``split_hot_join`` finds the keys that each hold more than ``1/parts`` of the
-rows (so there are at most ``parts`` of them) and joins their rows against
-a broadcast of only those keys' rows from the other side, after counting
-them; all other rows take the ordinary shuffled join.  The broadcast is
-bounded by construction and checked, so it never grows with the data.
+``salted_join`` deals the rows of such a key over several tasks.  The other
+side's rows of the key are repeated once per task.  A key gets as many tasks
+as its rows would fill average partitions, so with ``parts`` partitions at
+most ``parts`` keys are split, into at most ``2 * parts`` shares together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
+from collections.abc import Mapping
 
-# Largest number of other-side rows for the hot keys that is broadcast.
-BROADCAST_ROWS = 1_000_000
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, parts: int | None = None) -> list:
-    """Keys holding more than ``1/parts`` of the rows of ``df`` (at most ``parts`` keys).
+def _partitions(df: DataFrame, parts: int | None) -> int:
+    return parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    ``parts`` defaults to the session's shuffle partitions: a hot key alone
-    would fill more than an average shuffle partition.
-    """
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = total / parts
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") > F.lit(threshold)).select(key).collect()]
 
+def hot_keys(df: DataFrame, *keys: str, parts: int | None = None) -> dict[str, dict]:
+    """For each column of ``keys``, its values holding more than ``1/parts`` of the rows.
 
-def hot_keys_by_column(df: DataFrame, keys: list[str], parts: int | None = None) -> dict:
-    """``hot_keys`` for several key columns from one pass over ``df`` (grouping sets)."""
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    Each such value comes with the number of average partitions its rows
+    fill, rounded up.  ``parts`` defaults to the session's shuffle
+    partitions.  All columns are counted in one pass.
+    """
     total = df.count()
+    found: dict[str, dict] = {key: {} for key in keys}
     if total == 0:
-        return {k: [] for k in keys}
+        return found
+    share = total / _partitions(df, parts)
     counts = (df.groupingSets([[k] for k in keys], *keys)
               .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")))
-    hot = counts.where(F.col("_n") > F.lit(total / parts)).collect()
-    found = {k: [] for k in keys}
-    for row in hot:
-        for i, k in enumerate(keys):
+    for row in counts.where(F.col("_n") > F.lit(share)).collect():
+        for i, key in enumerate(keys):
             # In the set grouped by column i, every other column is rolled up (bit set).
-            if row["_set"] == (2 ** len(keys) - 1) - 2 ** (len(keys) - 1 - i) and row[k] is not None:
-                found[k].append(row[k])
+            if row["_set"] == (2 ** len(keys) - 1) - 2 ** (len(keys) - 1 - i) and row[key] is not None:
+                found[key][row[key]] = math.ceil(row["_n"] / share)
     return found
 
 
-def split_hot_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
-                   parts: int | None = None, keys: list | None = None) -> DataFrame:
-    """``big.join(other, key, how)`` with the rows of hot keys joined by broadcast.
+def _shares(key: str, hot: Mapping) -> Column:
+    """Number of tasks that the rows of a key are dealt to."""
+    if not hot:
+        return F.lit(1)
+    table = F.create_map(*(F.lit(x) for pair in hot.items() for x in pair))
+    return F.when(F.col(key).isin(list(hot)), F.element_at(table, F.col(key))).otherwise(F.lit(1))
+
 
-    ``how`` is ``inner`` or ``left``.  Rows with a null key take the ordinary
-    join (where they match nothing), so a left join keeps them.  ``keys``
-    may be given when the hot keys were found on a cheaper input, such as
-    the table ``big`` was derived from.
+def salted_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
+                parts: int | None = None, hot: Mapping | None = None) -> DataFrame:
+    """``big.join(other, key, how)`` with the rows of hot keys dealt over several tasks.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  Rows of
+    ``big`` with a null key match nothing and are dealt over all tasks.  The
+    share a row goes to depends on its values alone, so a task that runs
+    again after an executor is lost deals its rows alike.  ``hot`` is an
+    entry of ``hot_keys``, for use where the hot keys were found on a cheaper
+    input, such as the table ``big`` was derived from.
     """
-    if keys is None:
-        keys = hot_keys(big, key, parts)
-    if not keys:
-        return big.join(other, key, how)
-    hot = F.col(key).isin(keys)
-    hot_other = other.where(hot)
-    if hot_other.count() > BROADCAST_ROWS:
+    if hot is None:
+        hot = hot_keys(big, key, parts=parts)[key]
+    if not hot and how in ("inner", "left_semi"):
         return big.join(other, key, how)
-    cold_part = big.where(F.col(key).isNull() | ~hot).join(other.where(~hot), key, how)
-    hot_part = big.where(hot).join(F.broadcast(hot_other), key, how)
-    return cold_part.unionByName(hot_part)
+    shares = F.when(F.col(key).isNull(), F.lit(_partitions(big, parts))).otherwise(_shares(key, hot))
+    dealt = big.withColumn("_share", F.pmod(F.xxhash64(*big.columns), shares).cast("int"))
+    copies = other.withColumn("_share", F.explode(F.sequence(F.lit(0), _shares(key, hot) - 1)))
+    return dealt.join(copies, [key, "_share"], how).drop("_share")

@@ -16,7 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quarry.session import materialize, session_conf
 from quarry.sources.delimited import read_delimited
@@ -58,9 +58,19 @@ def append_delimited(spark: SparkSession, path: str, table: str, sep: str = ",")
     return spark.table(table)
 
 
-def append_frame(df: DataFrame, table: str) -> None:
-    """Append rows to an existing table, matching columns by position."""
-    df.write.insertInto(table)
+# A partition's folder name cannot tell an empty text from null, so an empty text is stored as
+# this mark, and a text that starts with the mark gets another one in front.
+MARK = "\x01"
+
+
+def read_partitioned(spark: SparkSession, table: str, partition_col: str) -> DataFrame:
+    """The rows that ``overwrite_partitions`` wrote; filters on the column still prune partitions."""
+    value = F.col(partition_col)
+    plain = F.when(value.startswith(MARK), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+    stored = spark.table(table)
+    if stored.schema[partition_col].dataType != StringType():
+        return stored
+    return stored.withColumn(partition_col, plain)
 
 
 def overwrite_partitions(df: DataFrame, table: str, partition_col: str,
@@ -68,19 +78,23 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str,
     """Write ``df`` into ``table`` partitioned by ``partition_col``.
 
     Only the partitions whose value occurs in ``df`` are replaced; every other
-    partition stays as it was.  A null value goes to the default partition
-    and reads back as null.  The ``rebalance`` hint lets adaptive execution
+    partition stays as it was.  Returns the whole table as
+    ``read_partitioned`` does, with null and the empty text told apart.  The ``rebalance`` hint lets adaptive execution
     split a city holding a large share of the rows over several writers
     instead of one.
     """
     spark = df.sparkSession
     ordered = df.select(*[c for c in df.columns if c != partition_col], partition_col)
     schema = ordered.schema
+    if schema[partition_col].dataType == StringType():
+        value = F.col(partition_col)
+        ordered = ordered.withColumn(partition_col, F.when(
+            (value == "") | value.startswith(MARK), F.concat(F.lit(MARK), value)).otherwise(value))
     if not spark.catalog.tableExists(table):
         create_table(spark, table, schema, location, partitioned_by=partition_col)
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         ordered.hint("rebalance", partition_col).write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    return read_partitioned(spark, table, partition_col)
 
 
 def overwrite_bucketed(df: DataFrame, table: str, key: str, buckets: int = 4,
@@ -103,29 +117,36 @@ def upsert_by_key(
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` by ``key``: matching rows are replaced, others inserted.
 
-    The table is partitioned by a hash bucket of the key.  A merge reads and
-    rewrites only the buckets the batch touches: their current rows minus
-    the batch's keys, plus the batch, are first written to the shared
-    folder and then replace exactly those partitions.  Untouched buckets
-    are neither read nor written, so a small batch stays cheap however large
-    the table grows.  Re-applying a batch leaves the table unchanged.  Rows
-    of ``batch`` sharing a key must be equal.
+    The table is partitioned by a hash bucket of the key.  Rows that are
+    stored already are skipped and rows with a new key are appended, so a
+    batch of either kind rewrites nothing.  Only buckets in which a stored row
+    really changes are written anew, through a copy in the shared folder.
+    Re-applying a batch leaves the table unchanged, also after a merge that
+    was broken off.  Rows of ``batch`` sharing a key must be equal; a null key
+    counts as one key.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket)
     if not spark.catalog.tableExists(table):
         create_table(spark, table, incoming.schema, location, partitioned_by="_bucket")
-        # A new table has nothing to keep: the batch is its whole content.
         incoming.hint("rebalance", "_bucket").write.insertInto(table)
         return spark.table(table).drop("_bucket")
     current = spark.table(table)
-    columns = current.columns
-    touched = incoming.select("_bucket").distinct()
-    kept = (current.join(touched, "_bucket", "left_semi")
-            .join(incoming.select(key), key, "left_anti"))
-    merged = materialize(kept.unionByName(incoming.select(*columns)).select(*columns), "merge")
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        merged.hint("rebalance", "_bucket").write.insertInto(table, overwrite=True)
+    row = F.struct(*current.columns)
+    stored = current.select(F.col("_bucket").alias("_b"), F.col(key).alias("_k"), row.alias("_old"))
+    compared = incoming.join(stored, (F.col("_bucket") == F.col("_b")) & F.col(key).eqNullSafe(F.col("_k")), "left")
+    news = materialize(compared.where(~row.eqNullSafe(F.col("_old")))
+                       .select(*current.columns, F.col("_old").isNotNull().alias("_known")), "merge_news")
+    changed, added = (news.where(c).drop("_known") for c in ("_known", "not _known"))
+    if not changed.isEmpty():
+        ids = changed.select(F.col(key).alias("_k"))
+        kept = (current.join(changed.select("_bucket").distinct(), "_bucket", "left_semi")
+                .join(ids, F.col(key).eqNullSafe(F.col("_k")), "left_anti"))
+        merged = materialize(kept.select(*current.columns).unionByName(changed), "merge")
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            merged.hint("rebalance", "_bucket").write.insertInto(table, overwrite=True)
+    if not added.isEmpty():
+        added.hint("rebalance", "_bucket").write.insertInto(table)
     return spark.table(table).drop("_bucket")
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import salted_join
 from quarry.plans.common import write_result
 from quarry.sources.text import write_delimited
 from quarry.tables import read_table
@@ -33,7 +34,7 @@ def headcount(emp: DataFrame) -> DataFrame:
 
 def with_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Employees with their department name; unknown or null departments drop."""
-    return emp.join(dept, "depno", "inner").select(
+    return salted_join(emp, dept, "depno").select(
         "id", "nom", "prenom", F.col("depname").alias("departement"), "ville", "salaire"
     )
 

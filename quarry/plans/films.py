@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import full_match
 from quarry.operators.graph import shared_group_distances
-from quarry.operators.skew import split_hot_join
+from quarry.operators.skew import salted_join
 from quarry.plans.common import write_result
 from quarry.session import materialize
 from quarry.sources.json_docs import (
@@ -78,13 +78,13 @@ def role_triples(roles: DataFrame) -> DataFrame:
 def cast_details(triples: DataFrame, artists: DataFrame) -> DataFrame:
     """Roles with the actor's names; unknown actors drop, namesakes stay distinct.
 
-    Every cast entry survives, so very prolific artists are joined by a
-    bounded broadcast of their own rows (see :mod:`quarry.operators.skew`).
+    Every cast entry survives, so the entries of very prolific artists are
+    dealt over several tasks (see :mod:`quarry.operators.skew`).
     """
     a = artists.distinct().select(F.col("artist_id").alias("actor_id"),
                                   F.col("first_name").alias("actor_first_name"),
                                   F.col("last_name").alias("actor_last_name"))
-    return split_hot_join(triples, a, "actor_id").select(
+    return salted_join(triples, a, "actor_id").select(
         "film_id", "film_title", "actor_id", "actor_first_name", "actor_last_name", "role")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
-from quarry.operators.skew import hot_keys_by_column, split_hot_join
+from quarry.operators.skew import hot_keys, salted_join
 from quarry.operators.warehouse import (
     append_delimited,
     create_database,
@@ -66,21 +66,29 @@ def with_names(r: DataFrame, g: DataFrame, h: DataFrame, hotel_cols: list) -> Da
 
     Every booking row survives, so the totals-first approach does not apply;
     instead the clients and hotels holding a large share of the bookings are
-    joined by a bounded broadcast (see :mod:`quarry.operators.skew`).
+    dealt over several tasks (see :mod:`quarry.operators.skew`).
     """
-    hot = hot_keys_by_column(r.select("client_id", "hotel_id"), ["client_id", "hotel_id"])
-    named = split_hot_join(r, g.select("client_id", F.col("nom").alias("client_nom")),
-                           "client_id", keys=hot["client_id"])
-    return split_hot_join(named, h.select("hotel_id", *hotel_cols), "hotel_id",
-                          keys=hot["hotel_id"])
+    hot = hot_keys(r, "client_id", "hotel_id")
+    named = salted_join(r, g.select("client_id", F.col("nom").alias("client_nom")),
+                        "client_id", hot=hot["client_id"])
+    return salted_join(named, h.select("hotel_id", *hotel_cols), "hotel_id", hot=hot["hotel_id"])
 
 
 def booking_details(r: DataFrame, g: DataFrame, h: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` matched bookings with the smallest ids, with client and hotel names."""
-    joined = with_names(r, g, h, [F.col("nom").alias("hotel_nom"), "ville"])
-    cols = ["reservation_id", "client_nom", "hotel_nom", "ville", "date_debut", "date_fin",
-            "prix_total"]
-    return top_k(joined.select(*cols), [F.col("reservation_id")], n)
+    """The ``n`` matched bookings with the smallest ids, with client and hotel names.
+
+    Bookings are first only tested for a match; names are looked up for the
+    ``n`` that remain, which are few enough to broadcast.
+    """
+    hot = hot_keys(r, "client_id", "hotel_id")
+    matched = salted_join(r, g.select("client_id"), "client_id", "left_semi", hot=hot["client_id"])
+    matched = salted_join(matched, h.select("hotel_id"), "hotel_id", "left_semi", hot=hot["hotel_id"])
+    first = top_k(matched, [F.col("reservation_id")], n)
+    clients = g.select("client_id", F.col("nom").alias("client_nom"))
+    hotels = h.select("hotel_id", F.col("nom").alias("hotel_nom"), "ville")
+    named = hotels.join(F.broadcast(clients.join(F.broadcast(first), "client_id")), "hotel_id")
+    return top_k(named.select("reservation_id", "client_nom", "hotel_nom", "ville", "date_debut",
+                              "date_fin", "prix_total"), [F.col("reservation_id")], n)
 
 
 def bookings_per_client(g: DataFrame, r: DataFrame) -> DataFrame:
@@ -143,8 +151,8 @@ def unbooked(h: DataFrame, r: DataFrame) -> DataFrame:
 def luxury_clients(g: DataFrame, r: DataFrame, h: DataFrame, above: int = 4) -> DataFrame:
     """Distinct (name, email) of clients who booked a hotel with more than ``above`` stars."""
     luxury = h.where(F.col("etoiles") > F.lit(above)).select("hotel_id").distinct()
-    stays = r.select("client_id", "hotel_id").distinct()
-    clients = stays.join(luxury, "hotel_id", "left_semi").select("client_id").distinct()
+    stays = r.select("client_id", "hotel_id")
+    clients = salted_join(stays, luxury, "hotel_id", "left_semi").select("client_id").distinct()
     return (
         g.join(clients, "client_id", "left_semi")
         .select(F.col("nom").alias("client_nom"), "email")
@@ -320,6 +328,11 @@ def load_bucketed_reservations(r: DataFrame, db: str, buckets: int = 4) -> DataF
     return overwrite_bucketed(r, f"{db}.reservations_bucketed", "client_id", buckets)
 
 
+def bucket_count(r: DataFrame, rows: int = 5_000_000) -> int:
+    """Number of buckets that hold about ``rows`` bookings each."""
+    return max(4, -(-r.count() // rows))
+
+
 def load_audit(g: DataFrame, h: DataFrame, r: DataFrame, db: str) -> DataFrame:
     """Load the five hotel tables once and count the rows of each."""
     spark = g.sparkSession
@@ -434,11 +447,10 @@ def hotel_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_by_city(partitioned, r)
 
 
-def hotel_top_clients(spark: SparkSession, tables_dir: str, k: int = 10,
-                      buckets: int = 4) -> DataFrame:
+def hotel_top_clients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top clients, reading the bookings from a copy bucketed by client_id."""
     g, r = _tables(spark, tables_dir, "guests", "reservations")
-    bucketed = load_bucketed_reservations(r, booking_database(spark), buckets)
+    bucketed = load_bucketed_reservations(r, booking_database(spark), bucket_count(r))
     return top_clients(bucketed, g, k)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import session_conf
 
+# Process everything that is there, then stop.  ``{"processingTime": "10 seconds"}`` keeps a query running.
+DRAIN = {"availableNow": True}
 RECORD_ID = ["topic", "partition_id", "stream_offset"]
 RECORD_COLUMNS = RECORD_ID + ["msg_key", "msg_value"]
 
@@ -51,8 +53,8 @@ def line_records(lines: DataFrame) -> DataFrame:
 
 
 def publish(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
-            options: Mapping[str, str] | None = None) -> StreamingQuery:
-    """Send a stream of ``(msg_key, msg_value)`` records to a topic until the input is drained.
+            options: Mapping[str, str] | None = None, trigger: Mapping = DRAIN) -> StreamingQuery:
+    """Send a stream of ``(msg_key, msg_value)`` records to a topic.
 
     The folder sink (``sink`` is the folder) commits each batch through its
     metadata log, so a record counts only once it is committed and re-running
@@ -68,7 +70,7 @@ def publish(records: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet"
                   .option("kafka.enable.idempotence", "true"))
     else:
         writer = records.writeStream.format(fmt).option("path", sink)
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     return writer.start()
@@ -94,7 +96,7 @@ def start_stateful(writer, spark: SparkSession) -> StreamingQuery:
         return writer.start()
 
 
-def consume(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def consume(stream: DataFrame, sink: str, checkpoint: str, trigger: Mapping = DRAIN) -> StreamingQuery:
     """Store each record of the topic once in an append-only table.
 
     A record is identified by ``(topic, partition_id, stream_offset)``;
@@ -106,7 +108,7 @@ def consume(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     writer = (unique.writeStream.format("parquet")
               .option("path", sink)
               .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+              .trigger(**trigger))
     return start_stateful(writer, stream.sparkSession)
 
 

@@ -10,12 +10,14 @@ watermark: every record counts whenever it arrives, and state never expires.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import nonword_tokens
-from quarry.streaming.topics import RECORD_ID, start_stateful
+from quarry.streaming.topics import DRAIN, RECORD_ID, start_stateful
 
 
 def running_counts(stream: DataFrame) -> DataFrame:
@@ -26,20 +28,28 @@ def running_counts(stream: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def start_changelog(stream: DataFrame, changelog: str, checkpoint: str) -> StreamingQuery:
-    """Run the count until the input is drained, writing one changelog folder per batch.
+def start_changelog(stream: DataFrame, changelog: str, checkpoint: str, fmt: str = "parquet",
+                    options: Mapping[str, str] | None = None, trigger: Mapping = DRAIN) -> StreamingQuery:
+    """Run the count and write its updates to a changelog, a folder or a topic.
 
-    A batch replayed after a failure rewrites its own folder, so the
-    changelog holds each batch's updates once.
+    A folder gets one subfolder per batch.  A batch replayed after a failure
+    rewrites its own, so the changelog holds each batch's updates once.  With
+    ``fmt='kafka'``, ``changelog`` is the topic and ``options`` carry the
+    connector settings; a replayed batch is sent again, which leaves the
+    latest value of each key as it was.
     """
     def emit(updates: DataFrame, batch_id: int) -> None:
-        (updates.select(F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
-         .write.mode("overwrite").parquet(f"{changelog}/batch={batch_id}"))
+        records = updates.select(F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
+        if fmt == "kafka":
+            records.write.format("kafka").options(**(options or {})).option("topic", changelog).save()
+        else:
+            (records.write.format(fmt).options(**(options or {})).mode("overwrite")
+             .save(f"{changelog}/batch={batch_id}"))
 
     writer = (running_counts(stream).writeStream.outputMode("update")
               .foreachBatch(emit)
               .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+              .trigger(**trigger))
     return start_stateful(writer, stream.sparkSession)
 
 

@@ -1,10 +1,13 @@
 import datetime as dt
 import os
+import time
 
 import pytest
 
 from quarry.plans.text import lowercase_word_counts
 from quarry.streaming import jobs
+from quarry.streaming.topics import read_stream
+from quarry.streaming.word_count import latest_counts, start_changelog
 
 SCHEMA = ("topic string, partition_id int, stream_offset long, msg_key string, msg_value string, "
           "ts timestamp")
@@ -58,3 +61,26 @@ def test_publish_retry_adds_nothing(spark, tables_dir, scratch):
     again = jobs.stream_publish(spark, tables_dir, topic, ck)
     assert again.count() == n
     assert again.select("msg_key").distinct().count() == n
+
+
+def test_running_count_picks_up_new_records(spark, scratch):
+    src, log, ck = (os.path.join(scratch, n) for n in ("src", "log", "ck"))
+    _records(spark, FIRST).coalesce(1).write.parquet(src, mode="append")
+    stream = read_stream(spark, src, like=_records(spark, FIRST))
+    query = start_changelog(stream, log, ck, trigger={"processingTime": "0 seconds"})
+
+    def wait_for(word, count):
+        end = time.monotonic() + 90
+        while time.monotonic() < end and query.isActive:
+            query.processAllAvailable()
+            if {r.word: r.cnt for r in latest_counts(spark, log).collect()}.get(word) == count:
+                return True
+        return False
+
+    try:
+        assert wait_for("oh", 1)
+        _records(spark, SECOND).coalesce(1).write.parquet(src, mode="append")
+        assert wait_for("oh", 2)
+        assert query.isActive
+    finally:
+        query.stop()

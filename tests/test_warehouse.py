@@ -21,20 +21,22 @@ def _plan(df):
 def test_partition_overwrite_replaces_only_present_cities(spark):
     db = _db(spark)
     table = f"{db}.hotels_partitioned"
-    first = spark.createDataFrame([(1, "A", 3, "Paris"), (2, "B", 4, "Lyon"), (3, "C", 2, None)],
+    first = spark.createDataFrame([(1, "A", 3, "Paris"), (2, "B", 4, "Lyon"), (3, "C", 2, None),
+                                   (5, "E", 2, ""), (6, "F", 2, "\x01")],
                                   "hotel_id long, nom string, etoiles int, ville string")
     W.overwrite_partitions(first, table, "ville")
     second = spark.createDataFrame([(4, "D", 5, "Paris")],
                                    "hotel_id long, nom string, etoiles int, ville string")
     got = W.overwrite_partitions(second, table, "ville")
     rows = sorted((r.hotel_id, r.ville) for r in got.collect())
-    assert rows == [(2, "Lyon"), (3, None), (4, "Paris")]
+    assert rows == [(2, "Lyon"), (3, None), (4, "Paris"), (5, ""), (6, "\x01")]
     again = W.overwrite_partitions(second, table, "ville")
     assert sorted((r.hotel_id, r.ville) for r in again.collect()) == rows
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
-    pruned = spark.table(table).where(F.col("ville") == "Lyon")
+    pruned = got.where(F.col("ville") == "Lyon")
+    assert [r.hotel_id for r in pruned.collect()] == [2]
     plan = _plan(pruned)
-    assert "PartitionFilters: [isnotnull(ville" in plan and "= Lyon" in plan
+    assert "PartitionFilters: [CASE WHEN" in plan or "PartitionFilters: [(CASE WHEN" in plan
 
 
 def test_bucketed_table_groups_without_exchange(spark, tables_dir):
@@ -65,6 +67,12 @@ def test_upsert_is_idempotent_and_keyed(spark):
     assert got[1][1] == 21
     stored = spark.table(table)
     assert stored.select("_bucket").distinct().count() <= 3
+    files = set(stored.inputFiles())
+    H.upsert_reservations(spark, [b1.where("reservation_id = 1"), b2], table, root)
+    assert set(spark.table(table).inputFiles()) == files
+    b3 = spark.createDataFrame([(4, 1, 1, d, d, None), (None, 1, 1, d, d, None)], schema)
+    assert H.upsert_reservations(spark, [b3, b3], table, root).count() == 5
+    assert set(spark.table(table).inputFiles()) > files
     plan = stored.where(F.col("_bucket") == 1)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
 
