@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folder that holds everything this process writes under the shared root.
+RUN = f"run-{uuid.uuid4().hex}"
 
 
 _local_root: list[str] = []
@@ -41,7 +43,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A folder path under the shared root that no earlier run has used."""
-    return f"{shared_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/quarry/{RUN}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_files(spark: SparkSession) -> None:
+    """Delete all stages, tables and outputs that this process wrote to new folders.
+
+    Call it when their results have been read or stored elsewhere: DataFrames
+    and tables that jobs returned read these files.  Folders that a caller
+    named stay.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/quarry/{RUN}")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_token() -> str:
