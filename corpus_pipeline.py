@@ -14,28 +14,41 @@ from quarry.session import materialize
 from quarry.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Every row as ``document``, with its ``text`` under a key that equal texts with equal ids share.
+
+    Rows without an id come last in the order of keys.
+    """
+    return docs.select(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id",
+                                F.xxhash64("text").alias("print")).alias("key"),
+                       "text", F.struct("*").alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model, docs.columns).where("score < 0.5").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return score_toxicity(rows, model, ["document"]).where("score < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
-    Documents without an id stay only if no document with one is in their group.
+    Documents without an id stay only if no document with one is in their
+    group.  Different texts with the same id are documents of their own.
     """
-    groups = simhash_components(docs, words=4, bits=4)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    rows = _keyed(docs)
+    groups = simhash_components(rows, doc_id="key", words=4, bits=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return rows.drop("text").join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of whose words less than a twentieth repeats benchmark items."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    bad = found.where("n_hit > 0 and 20 * n_hit >= n_words").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad"]), "left_anti")
+    rows = _keyed(docs)
+    found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"), doc_id="key")
+    bad = found.where("n_hit > 0 and 20 * n_hit >= n_words").select(F.col("doc_id").alias("key")).distinct()
+    return rows.drop("text").join(bad, "key", "left_anti").select("document.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

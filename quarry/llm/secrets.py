@@ -106,7 +106,10 @@ def redact_secrets(docs: DataFrame, text: str = "text", vocabulary: str | None =
         ranks = read_vocabulary(path)
         return [[redact(t, find_secrets(t, ranks, chars_per_token)) for t in texts]]
 
-    rest = [c for c in docs.columns if c != text]
-    flagged = docs.select(*rest, text, F.col(text).isNull().alias("_absent"))
-    return (map_texts(flagged, [*rest, "_absent"], text, "_clean string", clean)
-            .withColumn(text, F.when(~F.col("_absent"), F.col("_clean"))).select(*docs.columns))
+    # Plain names for the time being: no column of the table can clash with a new one.
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    rest = [short for name, short in names.items() if name != text]
+    flagged = docs.toDF(*names.values()).withColumn("absent", F.col(names[text]).isNull())
+    return (map_texts(flagged, [*rest, "absent"], names[text], "clean string", clean)
+            .withColumn(names[text], F.when(~F.col("absent"), F.col("clean")))
+            .select(*names.values()).toDF(*names))

@@ -23,7 +23,7 @@ def map_texts(table: DataFrame, keep: list[str], text: str, outputs: str,
     ``outputs`` declares.  No other column of ``table`` is read.
     """
     source = table.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    schema = StructType(source.drop("_text").schema.fields
+    schema = StructType(table.select(*keep).schema.fields
                         + StructType.fromDDL(outputs).fields)
     arrow = to_arrow_schema(schema)
 
