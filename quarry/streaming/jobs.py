@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_folder
+from quarry.streaming.sessions import latest_sessions, start_sessions
 from quarry.streaming.topics import consume, line_records, publish, read_stream, table_stream
 from quarry.streaming.word_count import latest_counts, start_changelog
 
@@ -36,3 +37,11 @@ def word_count_folder(spark: SparkSession, source: str, like: DataFrame, changel
     stream = read_stream(spark, source, like=like, files_per_batch=files_per_batch)
     start_changelog(stream, changelog, checkpoint).awaitTermination()
     return latest_counts(spark, changelog)
+
+
+def sessions_folder(spark: SparkSession, source: str, like: DataFrame, changelog: str,
+                    checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Drain a stream folder into sessions per message key; return the changelog's final state."""
+    stream = read_stream(spark, source, like=like, files_per_batch=files_per_batch)
+    start_sessions(stream, changelog, checkpoint).awaitTermination()
+    return latest_sessions(spark, changelog)

@@ -96,6 +96,28 @@ def start_stateful(writer, spark: SparkSession) -> StreamingQuery:
         return writer.start()
 
 
+def start_changes(changes: DataFrame, changelog: str, checkpoint: str, fmt: str = "parquet",
+                  options: Mapping[str, str] | None = None, trigger: Mapping = DRAIN) -> StreamingQuery:
+    """Write the ``(key, value)`` updates of a stateful query to a changelog, a folder or a topic.
+
+    A folder gets one subfolder per batch.  A batch replayed after a failure
+    rewrites its own, so the changelog holds each batch's updates once.  With
+    ``fmt='kafka'``, ``changelog`` is the topic and ``options`` carry the
+    connector settings; a replayed batch is sent again, which leaves the
+    latest value of each key as it was.
+    """
+    def emit(updates: DataFrame, batch_id: int) -> None:
+        if fmt == "kafka":
+            updates.write.format("kafka").options(**(options or {})).option("topic", changelog).save()
+        else:
+            (updates.write.format(fmt).options(**(options or {})).mode("overwrite")
+             .save(f"{changelog}/batch={batch_id}"))
+
+    writer = (changes.writeStream.outputMode("update").foreachBatch(emit)
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    return start_stateful(writer, changes.sparkSession)
+
+
 def consume(stream: DataFrame, sink: str, checkpoint: str, trigger: Mapping = DRAIN) -> StreamingQuery:
     """Store each record of the topic once in an append-only table.
 

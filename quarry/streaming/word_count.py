@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import nonword_tokens
-from quarry.streaming.topics import DRAIN, RECORD_ID, start_stateful
+from quarry.streaming.topics import DRAIN, RECORD_ID, start_changes
 
 
 def running_counts(stream: DataFrame) -> DataFrame:
@@ -30,27 +30,9 @@ def running_counts(stream: DataFrame) -> DataFrame:
 
 def start_changelog(stream: DataFrame, changelog: str, checkpoint: str, fmt: str = "parquet",
                     options: Mapping[str, str] | None = None, trigger: Mapping = DRAIN) -> StreamingQuery:
-    """Run the count and write its updates to a changelog, a folder or a topic.
-
-    A folder gets one subfolder per batch.  A batch replayed after a failure
-    rewrites its own, so the changelog holds each batch's updates once.  With
-    ``fmt='kafka'``, ``changelog`` is the topic and ``options`` carry the
-    connector settings; a replayed batch is sent again, which leaves the
-    latest value of each key as it was.
-    """
-    def emit(updates: DataFrame, batch_id: int) -> None:
-        records = updates.select(F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
-        if fmt == "kafka":
-            records.write.format("kafka").options(**(options or {})).option("topic", changelog).save()
-        else:
-            (records.write.format(fmt).options(**(options or {})).mode("overwrite")
-             .save(f"{changelog}/batch={batch_id}"))
-
-    writer = (running_counts(stream).writeStream.outputMode("update")
-              .foreachBatch(emit)
-              .option("checkpointLocation", checkpoint)
-              .trigger(**trigger))
-    return start_stateful(writer, stream.sparkSession)
+    """Run the count and publish each new count of a word as decimal text (see ``start_changes``)."""
+    changes = running_counts(stream).select(F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
+    return start_changes(changes, changelog, checkpoint, fmt, options, trigger)
 
 
 def latest_counts(spark: SparkSession, changelog: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Route changes, occupancy, word index and sales history against their statements."""
+"""Route changes, connections, occupancy, word index and sales history against their statements."""
 
 import pytest
 
-from quarry.plans import flights, hotels, sales, text
+from quarry.plans import connections, flights, hotels, sales, text
 from tests.support import check_against_sql, duck
 
 CASES = [
     (flights.flight_network_changes, flights.FLIGHT_NETWORK_CHANGES_SQL),
+    (connections.flight_one_stop_connections, connections.FLIGHT_ONE_STOP_CONNECTIONS_SQL),
     (hotels.hotel_occupancy_by_city_month, hotels.HOTEL_OCCUPANCY_BY_CITY_MONTH_SQL),
     (text.text_search_index, text.TEXT_SEARCH_INDEX_SQL),
     (sales.sales_history, sales.SALES_HISTORY_SQL),
