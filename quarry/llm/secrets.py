@@ -4,8 +4,10 @@ Patterns find values assigned to a secret's name, access-key ids and long
 hexadecimal strings.  A token-efficiency test finds random strings that no
 pattern names: a vocabulary learned from ordinary text has long tokens for
 ordinary text, so a string that needs a token for every one or two
-characters was not written by a person.  Digests of the usual lengths,
-UUIDs, numbers and identifiers made of words are not reported by this test.
+characters was not written by a person.  The parts between separators are
+weighed one by one, so that a readable path before a key does not hide it.
+Digests of the usual lengths, UUIDs, numbers and readable words are not
+reported by this test.
 """
 
 from __future__ import annotations
@@ -31,18 +33,70 @@ RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Lengths in hexadecimal digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-UUID = re.compile(r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-# Words, or numbers, joined by a separator; a word is in one case but for its first letter.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
-
-
-def is_random(value: str, vocabulary: tiktoken.Encoding, chars_per_token: float) -> bool:
-    """Whether a string without blanks is too costly in tokens to be words."""
-    if DIGEST.fullmatch(value) and len(value) in DIGEST_LENGTHS or UUID.fullmatch(value):
-        return False
-    if IDENTIFIER.fullmatch(value) or not re.search(r"[0-9]", value):
-        return False
-    return len(value) < chars_per_token * len(vocabulary.encode_ordinary(value))
+UUID = re.compile(r"(?<![A-Za-z0-9])(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![A-Za-z0-9])")
+PART = re.compile(r"[A-Za-z0-9]+")
+# A word in one case but for its first letter.
+WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+# Shortest random string, and how many of its characters must lie in parts that are costly themselves.
+RANDOM_LENGTH = 20
+COSTLY_LENGTH = 12
+# Characters that a part has more than its tokens pay for if it is surely readable.
+READABLE = 3
+# Letters from which on a word is readable if it costs less than a random one; a key may hold shorter ones by chance.
+WORD_LENGTH = 5
+
+
+def _excess(part: str, vocabulary: tiktoken.Encoding, chars_per_token: float) -> float:
+    """Characters that the tokens of a part could hold, less those it has: above 0 if it looks random."""
+    if DIGEST.fullmatch(part) and len(part) in DIGEST_LENGTHS:
+        return -float("inf")
+    excess = chars_per_token * len(vocabulary.encode_ordinary(part)) - len(part)
+    # Short words of any language and numbers are no sign of a key, whatever they cost.
+    plain = part.isdigit() or len(part) < RANDOM_LENGTH and WORD.fullmatch(part)
+    if plain and excess < 0 and len(part) >= WORD_LENGTH:
+        return -READABLE
+    return min(excess, 0) if plain else excess
+
+
+def find_random(text: str, start: int, end: int, known: list[tuple[int, int]], vocabulary: tiktoken.Encoding,
+                chars_per_token: float) -> list[tuple[int, int]]:
+    """Stretches of a string without blanks that are too costly in tokens to be words.
+
+    A key may hold separators itself, so neighbouring parts count together
+    until a readable one, or one of the ``known`` places, comes between.
+    """
+    groups: list[list[tuple[int, int, float]]] = [[]]
+    at = 0
+    for part in PART.finditer(text, start, end):
+        while at < len(known) and known[at][1] <= part.start():
+            at += 1
+        taken = at < len(known) and known[at][0] < part.end()
+        excess = -READABLE if taken else _excess(part[0], vocabulary, chars_per_token)
+        if excess > -READABLE:
+            groups[-1].append((*part.span(), excess))
+        elif groups[-1]:
+            groups.append([])
+    found = []
+    for group in groups:
+        # Many short words can outweigh a key beside them; a long part still counts by itself.
+        for parts in [group] if sum(p[2] for p in group) > 0 else [[p] for p in group if p[2] > 0]:
+            costly = sum(b - a for a, b, excess in parts if excess > 0)
+            # A separator beside the outer parts may be the key's first or last character.
+            edges = (parts[0][0] > start) + (parts[-1][1] < end)
+            if parts[-1][1] - parts[0][0] + edges >= RANDOM_LENGTH and costly >= COSTLY_LENGTH:
+                found.append((parts[0][0], parts[-1][1]))
+    return found
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places that any of the spans covers, in order and apart from each other."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
 
 
 def find_secrets(text: str, vocabulary: tiktoken.Encoding,
@@ -59,13 +113,16 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding,
     for run in RUN.finditer(text):
         for kind, pattern in (("access", ACCESS), ("hex", HEX)):
             found += [(kind, *m.span()) for m in pattern.finditer(text, *run.span())]
-    named = sorted((start, end) for _, start, end in found)
-    at = furthest = 0
+    known = _merged([(start, end) for _, start, end in found] + [m.span() for m in UUID.finditer(text)])
+    at = 0
     for run in RUN.finditer(text):
-        while at < len(named) and named[at][0] < run.end():
-            furthest, at = max(furthest, named[at][1]), at + 1
-        if furthest <= run.start() and is_random(run[0], vocabulary, chars_per_token):
-            found.append(("random", *run.span()))
+        while at < len(known) and known[at][1] <= run.start():
+            at += 1
+        upto = at
+        while upto < len(known) and known[upto][0] < run.end():
+            upto += 1
+        found += [("random", *span) for span in find_random(text, *run.span(), known[at:upto], vocabulary,
+                                                            chars_per_token)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
