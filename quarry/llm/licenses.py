@@ -4,11 +4,14 @@ Templates and texts are fingerprinted by winnowing: of any three consecutive
 three-word shingles the one with the smallest hash is kept.  An inverted
 index of the templates' fingerprints proposes where a template may start in a
 text; aligning the two word by word within a band tells how much of the
-template is there, and where.
+template is there, and where.  Notices of different licences often differ in
+a single word, so names and versions must be the template's own.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -29,17 +32,70 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
                    "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("BSD", "Licensed under the BSD License"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-2-Clause", "Licensed under the 2-Clause BSD License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "Licensed under the 3-Clause BSD License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-1.1", "Licensed under the Mozilla Public License, version 1.1"),
+    ("EPL-1.0", "Licensed under the Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+       ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+for _name, _title, _version in GNU:
+    TEMPLATES += [(_name, notice.format(f"GNU {_title} Public License", _version)) for notice in (
+        "licensed under the {}, version {}", "licensed under the {} v{}",
+        "under the terms of the {} version {} as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software "
+        "Foundation, either version {} of the License")]
+CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+for _version, _scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+    for _name, _title in CREATIVE_COMMONS:
+        TEMPLATES += [(f"CC-{_name}-{_version}", f"Licensed under CC {_name} {_version}"),
+                      (f"CC-{_name}-{_version}",
+                       f"licensed under a Creative Commons {_title} {_version} {_scope} License")]
+
+# Words that tell licences apart, besides numbers; different spellings of a condition count as one.
+MARKS = {word: word for word in ("mit", "apache", "bsd", "isc", "mozilla", "eclipse", "boost", "gnu", "general", "library",
+                                 "lesser", "affero", "cc0", "nc", "nd", "sa")}
+MARKS |= {"noncommercial": "nc", "commercial": "nc", "sharealike": "sa", "alike": "sa", "noderivatives": "nd",
+          "noderivs": "nd", "derivatives": "nd", "derivs": "nd", "cc": "cc", "creative": "cc"}
+NUMBER = re.compile(rb"v?([0-9]+)")
+
+
+def _marks(words: Words, raw: bytes, bound: int, first: int, last: int) -> list[str]:
+    """Names, conditions and versions in a stretch of words; version 2.0 is version 2.
+
+    ``raw`` is the text the words are from, which starts at ``bound`` in the buffer.
+    """
+    # A version may go on behind the stretch, as 2.1 does behind 2.
+    while (last + 1 < len(words.starts) and words.starts[last + 1] == words.ends[last] + 1
+           and raw[words.ends[last] - bound:words.starts[last + 1] - bound] == b"."
+           and NUMBER.fullmatch(words.buffer[words.starts[last]:words.ends[last]])
+           and words.buffer[words.starts[last + 1]:words.ends[last + 1]].isdigit()):
+        last += 1
+    marks = []
+    for i in range(first, last + 1):
+        word = words.buffer[words.starts[i]:words.ends[i]]
+        number = NUMBER.fullmatch(word)
+        mark = number[1].decode() if number else MARKS.get(word.decode("utf-8", "replace"))
+        if mark and mark != "0":
+            marks.append(mark)
+    return marks
 
 
 def _winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +147,8 @@ class Templates:
         self.names, self.coverage = [name for name, _ in templates], coverage
         words = Words([text for _, text in templates])
         self.words = [words.prints[a:b].tolist() for a, b in zip(words.firsts, words.firsts[1:])]
+        self.marks = [_marks(words, text.encode(), bound, a, b - 1) for (_, text), bound, a, b
+                      in zip(templates, words.bounds, words.firsts, words.firsts[1:])]
         places, hashes = _winnow(words)
         order = np.argsort(hashes, kind="stable")
         self.hashes, owners = hashes[order], words.owner[places[order]]
@@ -118,6 +176,10 @@ class Templates:
                 share = matched / size
                 if share >= self.coverage:
                     raw = texts[doc].encode("utf-8", "surrogatepass")
+                    marks = self.marks[owner]
+                    # Some full notices name no licence; their wording alone tells which it is.
+                    if marks and marks != _marks(words, raw, words.bounds[doc], begin + first, begin + last):
+                        continue
                     a, b = (int(x - words.bounds[doc]) for x in (words.starts[begin + first], words.ends[begin + last]))
                     at = len(raw[:a].decode("utf-8", "surrogatepass"))
                     found[doc].append((at, at + len(raw[a:b].decode("utf-8", "surrogatepass")), self.names[owner], share,
@@ -141,7 +203,7 @@ def find_licenses(docs: DataFrame, keep: list[str], text: str = "text",
     """The ``keep`` columns of every row with ``licenses``: name, coverage, start and end of each notice.
 
     A notice counts if at least ``coverage`` of a template's words stand in
-    the text in order.  Null and empty texts have none.  ``templates`` are
+    the text in order, with the same licence names, conditions and versions.  Null and empty texts have none.  ``templates`` are
     pairs of a name and a text of three words or more.
     """
     index = Templates(templates or TEMPLATES, coverage)

@@ -1,6 +1,6 @@
 import random
 
-from quarry.llm.licenses import TEMPLATES, align, find_licenses
+from quarry.llm.licenses import TEMPLATES, Templates, align, find_licenses
 from tests.llm.rows import documents, table, words
 
 
@@ -27,3 +27,21 @@ def test_every_template_is_found_with_its_place(spark):
     assert len(got[3002]) == 500
     assert not any(v for i, v in got.items() if i is None or i < 2000)
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string"), ["doc_id"]).collect() == []
+
+
+def test_licences_that_differ_in_a_word_keep_their_names():
+    terms = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+             "Public License as published by the Free Software Foundation; either version {} of the License, or later.")
+    want = {terms.format("General", "2"): ["GPL-2.0"], terms.format("General", "3"): ["GPL-3.0"],
+            terms.format("Library General", "2"): ["LGPL-2.0"], terms.format("Lesser General", "2.1"): ["LGPL-2.1"],
+            terms.format("Lesser General", "3"): ["LGPL-3.0"], terms.format("Affero General", "3"): ["AGPL-3.0"],
+            "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+            "licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License":
+                ["CC-BY-NC-4.0"],
+            "Licensed under CC BY 4.0 2024 the authors": ["CC-BY-4.0"],
+            "Licensed under the BSD License": ["BSD"], "Released under the ISC License": ["ISC"],
+            "licensed under the GNU General Public License, version 3.0": ["GPL-3.0"],
+            "licensed under the GNU General Public License, version 2.7": [],
+            "Licensed under the Unheard License": []}
+    found = Templates(TEMPLATES, 0.8).find(list(want))[0]
+    assert {text: [x["license"] for x in f] for text, f in zip(want, found)} == want
