@@ -16,7 +16,7 @@ import sys
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import map_texts
@@ -128,19 +128,25 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 
 
 def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
-    """Up to ``SAMPLE_CHARS`` characters of each language, from documents chosen by a hash of their text."""
+    """Up to ``SAMPLE_CHARS`` characters of each language, from the different texts with the smallest hashes."""
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
-    counts = known.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    rows = (known.select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), draw.alias("draw"))
-            .join(F.broadcast(counts), "lang").where(F.col("draw") * F.col("count") < SAMPLE_DOCS)
-            .orderBy("lang", "draw").select("lang", "text").collect())
-    samples: dict[str, str] = {}
+    known = known.select("lang", "text", F.xxhash64("text").alias("print"))
+    draw = F.pmod("print", F.lit(1 << 40)) / float(1 << 40)
+    # Copies count once, and only hashes are dealt out.  Three times the number wanted is sure to be enough.
+    distinct = known.select("lang", "print").distinct()
+    near = (distinct.join(F.broadcast(distinct.groupBy("lang").count()), "lang")
+            .withColumn("draw", draw).where(F.col("draw") * F.col("count") < 3 * SAMPLE_DOCS))
+    drawn = (near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "print")))
+             .where(F.col("place") <= SAMPLE_DOCS).select("lang", "print", "place"))
     share = SAMPLE_CHARS // 10
+    rows = (known.select("lang", "print", F.left("text", F.lit(share)).alias("text"))
+            .join(F.broadcast(drawn), ["lang", "print"]).dropDuplicates(["lang", "place"])
+            .orderBy("lang", "place").select("lang", "text").collect())
+    samples: dict[str, str] = {}
     for row in rows:
         have = samples.get(row["lang"], "")
-        samples[row["lang"]] = (have + "\n" + row["text"][:share])[:SAMPLE_CHARS]
+        samples[row["lang"]] = (have + "\n" + row["text"])[:SAMPLE_CHARS]
     return samples
 
 

@@ -44,3 +44,10 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert got[900] == got[901] == got[902] == ("und", 0.0) and got[904][0] == "x"
     assert all(0 <= score <= 1 for _, score in got.values())
     assert {r.language for r in guess_languages(docs, {}, ["doc_id"]).collect()} == {"und"}
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rows = [("x", "copied text")] * 20_000 + [("x", f"text {i}") for i in range(30)] + [("y", "other")] * 3
+    samples = language_samples(spark.createDataFrame(rows, "lang string, text string"))
+    assert sorted(samples["x"].split("\n")[1:]) == sorted(["copied text"] + [f"text {i}" for i in range(30)])
+    assert samples["y"] == "\nother"
