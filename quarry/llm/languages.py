@@ -7,11 +7,13 @@ one letter at a time; the phrases needed, each worth the bits to name a place
 in the sample, estimate the cross entropy.
 
 Samples are bounded, texts are parsed whole: in pieces of equal length, side
-by side, with one table look-up for each letter and language.
+by side, with one table look-up for each letter and language.  The tables hold
+only the transitions there are, so scripts of many thousand letters fit.
 """
 
 from __future__ import annotations
 
+import random
 import sys
 from functools import lru_cache
 
@@ -37,35 +39,63 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
 
 
-def _automaton(symbols: list[int], alphabet: int) -> np.ndarray:
-    """Transitions of the suffix automaton; where one is missing, the complement of that from the start."""
-    size = 2 * len(symbols) + 2
-    step = np.full((size, alphabet), -1, np.int32)
-    link, longest, states, last = [-1] * size, [0] * size, 1, 0
+def _automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The transitions of each state of the suffix automaton; state 0 is the start."""
+    step: list[dict[int, int]] = [{}]
+    link, longest, last = [-1], [0], 0
     for s in symbols:
-        new, states = states, states + 1
-        longest[new] = longest[last] + 1
+        new = len(step)
+        step.append({})
+        link.append(0)
+        longest.append(longest[last] + 1)
         at = last
-        while at != -1 and step[at, s] < 0:
-            step[at, s] = new
+        while at != -1 and s not in step[at]:
+            step[at][s] = new
             at = link[at]
-        if at == -1:
-            link[new] = 0
-        else:
-            there = int(step[at, s])
+        if at != -1:
+            there = step[at][s]
             if longest[there] == longest[at] + 1:
                 link[new] = there
             else:
-                copy, states = states, states + 1
-                longest[copy], link[copy] = longest[at] + 1, link[there]
-                step[copy] = step[there]
-                while at != -1 and step[at, s] == there:
-                    step[at, s] = copy
+                copy = len(step)
+                step.append(dict(step[there]))
+                link.append(link[there])
+                longest.append(longest[at] + 1)
+                while at != -1 and step[at].get(s) == there:
+                    step[at][s] = copy
                     at = link[at]
                 link[there] = link[new] = copy
         last = new
-    step = step[:states]
-    return np.where(step >= 0, step, ~np.maximum(step[0], 0))
+    return step
+
+
+def _packed(step: list[dict[int, int]], alphabet: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The transitions in one row: a state is a place, and its transition by ``s`` stands ``s`` places on.
+
+    Returns for each place the state it belongs to, or -1, and the next
+    state, and for each symbol the state it leads to from the start.  By
+    symbol 0 every state leads to itself.
+    """
+    room = 2 * (len(step) + sum(map(len, step)))
+    owner, places, rnd = [-1] * (room + alphabet), [0] * len(step), random.Random(0)
+    # States with many transitions first, while there is most room.
+    for state in sorted(range(len(step)), key=lambda state: -len(step[state])):
+        while True:
+            place = int(rnd.random() * room)
+            if owner[place] < 0 and all(owner[place + s] < 0 for s in step[state]):
+                break
+        places[state] = owner[place] = place
+        for s in step[state]:
+            owner[place + s] = place
+    following = np.zeros(len(owner), np.int32)
+    for place, steps in zip(places, step):
+        following[place] = place
+        for s, state in steps.items():
+            following[place + s] = places[state]
+    first = np.full(alphabet, places[0], np.int32)
+    for s, state in step[0].items():
+        first[s] = places[state]
+    return np.array(owner, np.int32), following, first
 
 
 class Parser:
@@ -75,39 +105,40 @@ class Parser:
         self.languages = sorted(samples)
         points = [_points(samples[name]) for name in self.languages]
         known = np.unique(np.concatenate(points))
-        known = known[_letters()[known]][:250]
+        known = known[_letters()[known]]
         # 0 fills up pieces, 1 is anything between words, 2 a letter of no sample.
-        self.symbol = np.where(_letters(), 2, 1).astype(np.uint8)
+        self.symbol = np.where(_letters(), 2, 1).astype(np.int32)
         self.symbol[known] = np.arange(3, 3 + len(known))
-        self.alphabet = 3 + len(known)
-        tables = [_automaton(self._read(p).tolist(), self.alphabet) for p in points]
-        for table in tables:
-            table[:, 0] = np.arange(len(table))
-        self.starts = np.cumsum([0, *(t.size for t in tables[:-1])])[:, None]
-        self.table = np.concatenate([t.ravel() for t in tables])
+        tables = [_packed(_automaton(self._read(p).tolist()), 3 + len(known)) for p in points]
+        offsets = np.cumsum([0, *(len(owner) for owner, _, _ in tables[:-1])]).tolist()
+        self.owner = np.concatenate([np.where(t[0] < 0, -1, t[0] + at) for t, at in zip(tables, offsets)])
+        self.following = np.concatenate([t[1] + at for t, at in zip(tables, offsets)])
+        # By symbol and language, the state that a phrase starting with the symbol is in.
+        self.first = np.stack([t[2] + at for t, at in zip(tables, offsets)], axis=1)
         self.bits = np.log2([max(2, len(p)) for p in points])
 
     def _read(self, points: np.ndarray) -> np.ndarray:
         symbols = self.symbol[points]
         # One separator between words, whatever stands there.
-        return symbols[~((symbols == 1) & (np.r_[np.uint8(1), symbols[:-1]] == 1))]
+        return symbols[~((symbols == 1) & (np.r_[np.int32(1), symbols[:-1]] == 1))]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text its phrases by language, and whether it has a letter."""
         read = [self._read(_points(t)) for t in texts]
         pieces = [-(-len(r) // PIECE) for r in read]
-        grid = np.zeros((sum(pieces), PIECE), np.uint8)
+        grid = np.zeros((sum(pieces), PIECE), np.int32)
         at = 0
         for symbols, n in zip(read, pieces):
             grid[at:at + n].reshape(-1)[:len(symbols)] = symbols
             at += n
-        state = np.zeros((len(self.languages), len(grid)), np.int64)
+        # No phrase starts with the filling symbol, so that is the start itself.
+        state = np.repeat(self.first[0][:, None], len(grid), axis=1)
         count = np.zeros(state.shape, np.int64)
-        for column in np.ascontiguousarray(grid.T).astype(np.int64):
-            found = self.table[state * self.alphabet + column + self.starts].astype(np.int64)
-            missed = found >> 63
-            count -= missed
-            state = found ^ missed
+        for column in np.ascontiguousarray(grid.T):
+            place = state + column
+            missed = self.owner[place] != state
+            count += missed
+            state = np.where(missed, self.first[column].T, self.following[place])
         owner = np.repeat(np.arange(len(texts)), pieces)
         total = np.stack([np.bincount(owner, c, len(texts)) for c in count], axis=1)
         return total, np.array([bool((r > 1).any()) for r in read], bool)

@@ -51,3 +51,14 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     samples = language_samples(spark.createDataFrame(rows, "lang string, text string"))
     assert sorted(samples["x"].split("\n")[1:]) == sorted(["copied text"] + [f"text {i}" for i in range(30)])
     assert samples["y"] == "\nother"
+
+
+def test_letters_of_large_scripts_stay_distinct():
+    rnd = random.Random(3)
+    # Invented text: the languages differ only in which ideographs they use; the others fill the low code points.
+    letters = {"a": [chr(c) for c in range(0x4E00, 0x5200)], "b": [chr(c) for c in range(0x6000, 0x6400)],
+               "low": [chr(c) for c in range(0xC0, 0x530) if chr(c).isalpha() and chr(c).lower() == chr(c)]}
+    texts = {name: ["".join(rnd.choices(own, k=300)) for _ in range(30)] for name, own in letters.items()}
+    parser = Parser({name: " ".join(made[:20]) for name, made in texts.items()})
+    for name, made in texts.items():
+        assert parser.guess(made[20:])[0] == [name] * 10
