@@ -497,7 +497,8 @@ def reservations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     (r,) = _tables(spark, tables_dir, "reservations")
     db = booking_database(spark)
     years = [row[0] for row in r.select(F.year("date_debut")).distinct().orderBy(1).collect()]
-    batches = [r.where(F.year("date_debut") == y) for y in years]
+    # Bookings without a start date are a batch of their own.
+    batches = [r.where(F.year("date_debut").eqNullSafe(y)) for y in years]
     root = new_folder(spark, "reservations_keyed")
     table = f"{db}.reservations_keyed"
     return upsert_reservations(spark, batches + batches[:1], table, root)

@@ -77,6 +77,14 @@ def test_upsert_is_idempotent_and_keyed(spark):
     assert "PartitionFilters" in plan
 
 
+def test_upsert_keeps_bookings_without_a_start_date(spark, tmp_path):
+    d = dt.date(2023, 1, 1)
+    rows = [(1, 10, 100, d, d, Decimal("1.00")), (2, 20, 200, None, d, Decimal("2.00")), (3, 30, 300, None, None, None)]
+    spark.createDataFrame(rows, "reservation_id long, client_id long, hotel_id long, date_debut date, date_fin date, "
+                                "prix_total decimal(10,2)").write.parquet(f"{tmp_path}/reservations.parquet")
+    assert sorted(tuple(r) for r in H.reservations_upsert(spark, str(tmp_path)).collect()) == rows
+
+
 def test_warehouse_files_append_twice_doubles(spark, scratch):
     db = f"hb_{run_token()}"
     loc = new_folder(spark, db)
