@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.llm.contamination import find_contamination
 from quarry.llm.languages import guess_languages, language_samples
 from quarry.llm.licenses import find_licenses
+from quarry.llm.minhash import minhash_components
 from quarry.llm.packing import pack_documents
 from quarry.llm.pages import extract_text, fit_extraction
 from quarry.llm.repeats import keyed_texts, remove_repeats
@@ -84,6 +85,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of documents with a shingle similarity of 0.8 that each belongs to, and which one of it to keep."""
+    found = minhash_components(read_table(spark, tables_dir, "documents"), words=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the largest inner products for every hundredth vector."""
     vectors = read_table(spark, tables_dir, "embeddings").select(
