@@ -46,6 +46,12 @@ def hot_keys(df: DataFrame, *keys: str, parts: int | None = None) -> dict[str, d
     return found
 
 
+def hot_shares(counts: DataFrame, key: str, n: str, total: int, parts: int | None = None) -> dict:
+    """An entry of ``hot_keys`` from known counts: ``n`` rows for each ``key``, of ``total`` rows."""
+    share = max(1.0, total / _partitions(counts, parts))
+    return {row[key]: math.ceil(row[n] / share) for row in counts.where(F.col(n) > F.lit(share)).collect()}
+
+
 def _shares(key: str, hot: Mapping) -> Column:
     """Number of tasks that the rows of a key are dealt to."""
     if not hot:
