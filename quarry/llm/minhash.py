@@ -24,16 +24,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.hashing import bit_set, in_set
 from quarry.llm.texts import map_texts
 from quarry.operators.components import component_roots
-from quarry.operators.skew import salted_join
+from quarry.operators.skew import hot_shares, salted_join
 from quarry.session import materialize
 
-# Sets with a similarity of 0.8 share no band with a chance of 5 in 100 million.
-BANDS, ROWS = 32, 4
-COORDINATES = BANDS * ROWS
-# Most of the 128 lowest bits of two signatures that may differ: 13 do on average at a similarity of 0.8.
-MOST_APART = 38
+# Sets with a similarity of 0.8 share no band with a chance of 3 in 10 million.
+BANDS, ROWS = 21, 3
+# The last coordinate is in no band.
+COORDINATES = 64
+# Most of the lowest bits of two signatures that may differ: 6 do on average at a similarity of 0.8.
+MOST_APART = 24
 # A leader's members are compared in at most so many tasks.
 SHARES = 64
 # Times that each band names a new leader before the rest is compared.
@@ -85,30 +87,55 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return made
 
 
+def _print(shingles: np.ndarray) -> str | None:
+    """A 128-bit digest of a set; None for the empty one."""
+    return xxhash.xxh3_128_hexdigest(shingles.tobytes()) if len(shingles) else None
+
+
 def _describe(texts: list[str], words: int) -> list[list]:
+    """Size, digest, bands and lowest bits of the signature for the set of each text."""
     sets = [shingle_set(t, words) for t in texts]
     full = [i for i, s in enumerate(sets) if len(s)]
-    columns = [[len(s) for s in sets], *([None] * len(sets) for _ in range(4))]
+    bands, low = [None] * len(sets), [None] * len(sets)
     if full:
         made = signatures([sets[i] for i in full])
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
         for row in range(ROWS):
-            keys = (keys ^ made[:, row::ROWS]) * np.uint64(0x9E3779B97F4A7C15)
+            keys = (keys ^ made[:, row:BANDS * ROWS:ROWS]) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(32)
-        low = np.packbits(made.astype(np.uint8) & 1, axis=1).view(np.int64)
-        for at, band, bits in zip(full, keys.view(np.int64), low.tolist()):
-            columns[1][at] = xxhash.xxh3_128_hexdigest(sets[at].tobytes())
-            columns[2][at] = band
-            columns[3][at], columns[4][at] = bits
-    return columns
+        bits = np.packbits(made.astype(np.uint8) & 1, axis=1).view(np.int64).ravel().tolist()
+        for at, keys_of_one, bits_of_one in zip(full, keys.view(np.int64), bits):
+            bands[at], low[at] = keys_of_one, bits_of_one
+    return [[len(s) for s in sets], [_print(s) for s in sets], bands, low]
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and signatures leave room for the similarity asked for."""
-    apart = (F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low")))
-             + F.bit_count(F.col(f"{a}.high").bitwiseXOR(F.col(f"{b}.high"))))
     sizes = [F.col(f"{s}.size") for s in (a, b)]
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (apart <= MOST_APART)
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low"))) <= MOST_APART))
+
+
+def _full_sets(rows: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """``(set_id, shingles)`` for the sets in ``chosen``, each made again from one of its texts.
+
+    A bit set of fixed size tells the tasks which texts to read, so the other
+    texts are not shuffled.  Texts that it lets through by mistake are dropped.
+    """
+    bits = rows.sparkSession.sparkContext.broadcast(bit_set(chosen, "row_hash"))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = in_set(bits.value, batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            for at in np.array_split(np.flatnonzero(wanted), wanted.sum() // 500 + 1):
+                sets = [shingle_set(t, words) for t in batch.column(1).take(pa.array(at)).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array([_print(s) for s in sets], pa.string()),
+                                                  pa.array([s.tobytes() for s in sets], pa.binary())],
+                                                 ["print", "shingles"])
+
+    made = rows.where("text is not null").select("row_hash", "text").mapInArrow(make, "print string, shingles binary")
+    return materialize(made.join(chosen.select("print", "set_id"), "print").dropDuplicates(["set_id"])
+                       .select("set_id", "shingles"), "shingle_sets")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,9 +144,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     The set ``a`` travels once for each task that compares it, the set ``b`` once for each pair.
     """
     pairs = materialize(pairs.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)).cast("int")), "pairs")
-    named = [sets.select(F.col("print").alias(side), "shingles") for side in ("a", "b")]
-    leaders = salted_join(pairs.select("a", "share").distinct(), named[0], "a").select(
-        "a", "share", F.lit(None).cast("string").alias("b"), "shingles")
+    named = [sets.select(F.col("set_id").alias(side), "shingles") for side in ("a", "b")]
+    leaders = pairs.select("a", "share").distinct().join(named[0], "a").select(
+        "a", "share", F.lit(None).cast("long").alias("b"), "shingles")
     members = salted_join(pairs, named[1], "b").select("a", "share", "b", "shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +162,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 common = int((held[np.minimum(at, len(held) - 1)] == shingles).sum())
                 if 100 * common >= percent * (len(held) + len(shingles) - common):
                     found.append((a.as_py(), b.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)],
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)],
                                              ["a", "b"])
 
     return (leaders.unionByName(members).repartition("a", "share")
             .sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
-            .mapInArrow(compare, "a string, b string").distinct())
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -155,56 +182,51 @@ def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     is in it.  Repeated rows are kept and share their component.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                       F.xxhash64(text).alias("text_hash"))
-    signed = materialize(map_texts(
-        rows, ["doc_id", "text_hash"], "text",
-        "n_shingles long, print string, bands array<long>, low long, high long",
-        lambda texts: _describe(texts, words)), "signatures")
-    bands = signed.select(F.explode("bands").alias("band"),
-                          F.struct("print", F.col("n_shingles").alias("size"), "low", "high").alias("one")).distinct()
-    met = bands.groupBy("band").agg(F.min("one.print").alias("least"), F.max("one.print").alias("most")).where(
-        "least <> most").select("band")
-    met = materialize(salted_join(bands, met, "band", "left_semi").select("band", "one", F.col("one.print").alias("print")),
-                      "candidates")
-    # One row stands for all copies of a set; its text is read again for the full set.
-    chosen = (salted_join(signed.select("print", F.struct("doc_id", "text_hash").alias("row")),
-                          met.select("print").distinct(), "print", "left_semi")
-              .groupBy("print").agg(F.min("row").alias("row")))
-    texts = rows.select(F.struct("doc_id", "text_hash").alias("row"), "text").join(chosen, "row")
-    sets = materialize(map_texts(texts, ["print"], "text", "shingles binary",
-                                 lambda found: [[shingle_set(t, words).tobytes() for t in found]])
-                       .dropDuplicates(["print"]), "shingle_sets")
+                       F.xxhash64(doc_id, text).alias("row_hash"))
+    signed = materialize(map_texts(rows, ["doc_id", "row_hash"], "text",
+                                   "n_shingles long, print string, bands array<long>, low long",
+                                   lambda texts: _describe(texts, words)), "signatures")
+    # One row for all copies of a set; the number it gets here is stored with it.
+    unique = materialize(signed.where("print is not null").dropDuplicates(["print"]).select(
+        F.monotonically_increasing_id().alias("set_id"), "print", "row_hash", "bands",
+        F.struct(F.col("n_shingles").alias("size"), "low").alias("one")), "sets")
+    bands = unique.select("set_id", F.explode("bands").alias("band"))
+    met = materialize(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared_bands")
+    hot = hot_shares(met, "band", "n", BANDS * unique.count())
+    candidates = materialize(salted_join(bands, met.select("band"), "band", "left_semi", hot=hot)
+                             .join(unique.select("set_id", "one"), "set_id"), "candidates")
+    sets = _full_sets(rows, unique.join(candidates, "set_id", "left_semi"), words)
 
     links = roots = None
     for turn in range(LEADERS + 1):
-        grouped = met.withColumn("root", F.col("print"))
-        if roots is not None:
-            grouped = (salted_join(met, roots.withColumnRenamed("node", "print"), "print", "left")
-                       .withColumn("root", F.coalesce("root", "print")))
+        grouped = candidates.withColumn("root", F.col("set_id")) if roots is None else (
+            candidates.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
         apart = grouped.groupBy("band").agg(
             F.min("root").alias("least"), F.max("root").alias("most"),
-            F.min(F.struct(F.xxhash64("print", F.lit(turn)), "one", "root")).alias("lead")).where("least <> most")
-        grouped = materialize(salted_join(grouped, apart.select("band", "lead"), "band"), "open_bands")
+            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "one", "root")).alias("lead")).where(
+            "least <> most")
         if turn < LEADERS:
-            pairs = (grouped.where(F.col("root") != F.col("lead.root")).where(_may_link("one", "lead.one", percent))
-                     .groupBy("print", F.col("lead.one.print").alias("leader")).count()
-                     .groupBy("print").agg(F.max(F.struct("count", "leader")).alias("best"))
-                     .select(F.col("best.leader").alias("a"), F.col("print").alias("b")))
+            pairs = (salted_join(grouped, apart.select("band", "lead"), "band", hot=hot)
+                     .where(F.col("root") != F.col("lead.root")).where(_may_link("one", "lead.one", percent))
+                     .groupBy("set_id", F.col("lead.set_id").alias("leader")).count()
+                     .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
+                     .select(F.col("best.leader").alias("a"), F.col("set_id").alias("b")))
         else:
-            others = grouped.select("band", F.col("one").alias("other"), F.col("root").alias("other_root"))
-            pairs = (salted_join(grouped, others, "band")
-                     .where((F.col("root") != F.col("other_root")) & (F.col("print") < F.col("other.print")))
-                     .where(_may_link("one", "other", percent))
-                     .select(F.col("print").alias("a"), F.col("other.print").alias("b")).distinct())
+            grouped = materialize(salted_join(grouped, apart.select("band"), "band", "left_semi", hot=hot), "open_bands")
+            others = grouped.select("band", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "one", "root")))
+            pairs = (salted_join(grouped, others, "band", hot=hot)
+                     .where("root <> other_root and set_id < other_set_id").where(_may_link("one", "other_one", percent))
+                     .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
         found = materialize(_confirmed(pairs, sets, percent), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = component_roots(links)
 
-    groups = signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = (groups.join(roots.withColumnRenamed("node", "print"), "print", "left") if roots is not None
-              else groups.withColumn("root", F.lit(None).cast("string")))
-    groups = materialize(groups.withColumn("root", F.coalesce("root", "print")), "set_groups")
+    groups = signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id")).join(
+        unique.select("print", F.col("set_id").alias("node")), "print")
+    groups = groups.join(roots, "node", "left") if roots is not None else groups.withColumn("root", F.col("node"))
+    groups = materialize(groups.withColumn("root", F.coalesce("root", "node")), "set_groups")
     least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = groups.join(least, "root").select("print", "component_id")
     return salted_join(signed.select("doc_id", "n_shingles", "print"), named, "print", "left").select(

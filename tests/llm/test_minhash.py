@@ -62,11 +62,11 @@ def test_coordinates_agree_as_often_as_sets_do():
         other = np.r_[one[:80], source.integers(0, 2**63, 10).astype(np.uint64)]
         same = np.equal(*signatures([one, np.unique(other)]))
         agree.append(same.mean())
-        bands.append(same.reshape(BANDS, ROWS).all(axis=1).sum())
+        bands.append(same[:BANDS * ROWS].reshape(BANDS, ROWS).all(axis=1).sum())
     assert abs(np.mean(agree) - 0.8) < 0.01
-    # As for independent permutations: 0.8 ** 4 of 32 bands, and the spread of 128 draws.
-    assert abs(np.mean(bands) - 13.1) < 0.8 and min(bands) > 0
-    assert np.std(agree) < 0.045
+    # As for independent permutations: 0.8 ** 3 of 21 bands, and the spread of 64 draws.
+    assert abs(np.mean(bands) - 10.75) < 0.8 and min(bands) > 0
+    assert np.std(agree) < 0.06
 
 
 def test_empty_table(spark):
