@@ -7,8 +7,9 @@ smallest value it takes over the set.  Sets that agree in one band of
 coordinates become candidates.
 
 Equal sets are merged before, so copies cost one row.  Candidates are not
-compared all with all.  First every set is held against one leader of a band
-it is in, and sets linked that way form groups.  Only sets of one band that
+compared all with all.  First every set is held against the leader of a band
+it is in: the set that meets most others, which is near the source that
+copies were made from.  Sets linked that way form groups.  Only sets of one band that
 are still in different groups are then compared with each other.  Every link
 is confirmed on the full sets.
 """
@@ -37,7 +38,7 @@ COORDINATES = 64
 # Most of the lowest bits of two signatures that may differ: 6 do on average at a similarity of 0.8.
 MOST_APART = 24
 # A leader's members are compared in at most so many tasks.
-SHARES = 64
+SHARES = 16
 # Times that each band names a new leader before the rest is compared.
 LEADERS = 2
 
@@ -193,18 +194,19 @@ def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     bands = unique.select("set_id", F.explode("bands").alias("band"))
     met = materialize(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared_bands")
     hot = hot_shares(met, "band", "n", BANDS * unique.count())
-    candidates = materialize(salted_join(bands, met.select("band"), "band", "left_semi", hot=hot)
-                             .join(unique.select("set_id", "one"), "set_id"), "candidates")
+    shared = salted_join(bands, met, "band", hot=hot)
+    met_sets = shared.groupBy("set_id").agg(F.sum("n").alias("meets")).join(unique.select("set_id", "one"), "set_id")
+    candidates = materialize(shared.drop("n").join(met_sets, "set_id"), "candidates")
     sets = _full_sets(rows, unique.join(candidates, "set_id", "left_semi"), words)
 
     links = roots = None
     for turn in range(LEADERS + 1):
-        grouped = candidates.withColumn("root", F.col("set_id")) if roots is None else (
-            candidates.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("root", F.coalesce("root", "set_id")))
+        grouped = (candidates.withColumn("root", F.lit(None).cast("long")) if roots is None
+                   else candidates.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left"))
+        grouped = grouped.withColumn("alone", F.col("root").isNull()).withColumn("root", F.coalesce("root", "set_id"))
         apart = grouped.groupBy("band").agg(
             F.min("root").alias("least"), F.max("root").alias("most"),
-            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "one", "root")).alias("lead")).where(
+            F.max(F.struct("alone", "meets", "set_id", "one", "root")).alias("lead")).where(
             "least <> most")
         if turn < LEADERS:
             pairs = (salted_join(grouped, apart.select("band", "lead"), "band", hot=hot)
