@@ -5,27 +5,27 @@ links, attribute words, depth and siblings.  Decoding then keeps or drops
 whole subtrees: nothing below a dropped element is kept, and an element is
 kept only if that pays for it and what is kept below it.
 
-The trees learn from pages that mark their article themselves.  A second set
-of trees learns from the same pages with the telling tags and attributes
-hidden; it judges pages without such marks by their text.
+The trees learn from invented pages of many layouts, where it is known which
+elements were made for the text, so they depend on no table's own pages.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.boosting import Trees, fit_trees
+from quarry.llm.layouts import Page
 from quarry.llm.texts import map_texts
 from quarry.session import materialize
 
-# Pages to learn from, at most about so many.
-SAMPLE_PAGES = 1_500
+# Invented pages to learn from.
+SAMPLE_PAGES = 2_000
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                    r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
@@ -50,12 +50,15 @@ AROUND = frozenset("""
     nav navigation menu header footer aside sidebar widget ad ads advert advertisement banner promo sponsor
     sponsored cookie consent notice popup modal overlay newsletter subscribe share social related recommended
     comment comments reply replies discussion breadcrumb breadcrumbs pagination search login copyright toolbar
+    disqus respond responses gdpr privacy alert masthead colophon topbar trending popular rail
 """.split())
+# Stands for the share of an element that is not there.
+NOWHERE = 2.0
 
 
 class Element:
     __slots__ = ("tag", "words", "parent", "depth", "children", "parts", "own", "size", "linked", "tags", "at",
-                 "marks", "article", "around")
+                 "marks", "article", "around", "named")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, at: int):
         self.tag, self.parent, self.at = tag, parent, at
@@ -66,8 +69,9 @@ class Element:
         # Text and child elements in page order.
         self.parts: list[str | Element] = []
         self.own = self.size = self.linked = self.tags = self.marks = 0
-        self.article = bool(parent and parent.article) or tag in ("article", "main")
-        self.around = bool(parent and parent.around) or not AROUND.isdisjoint(self.words)
+        # Share of the page's text in the nearest element named like an article, or like what surrounds one.
+        self.article = self.around = NOWHERE
+        self.named = (parent.named if parent else 0) + (not AROUND.isdisjoint(self.words))
 
 
 def parse(page: str) -> Element:
@@ -133,11 +137,15 @@ def _measure(root: Element) -> list[Element]:
             if e.tag in INLINE:
                 e.parent.own += e.own
                 e.parent.marks += e.marks
+    for e in order:
+        share = e.size / max(1, root.size)
+        e.article, e.around = (share if words & e.words else getattr(e.parent, name, NOWHERE)
+                               for name, words in (("article", ARTICLE), ("around", AROUND)))
     return [e for e in order if e.tag not in INLINE]
 
 
-def features(e: Element, length: int, hidden: bool) -> list[float]:
-    """Features of an element; ``hidden`` leaves out what its tags and attributes give away."""
+def features(e: Element, length: int) -> list[float]:
+    """Features of an element that holds text."""
     siblings = e.parent.children if e.parent else [e]
     beside = [s.size for s in siblings if s is not e]
     size = max(1, e.size)
@@ -146,23 +154,14 @@ def features(e: Element, length: int, hidden: bool) -> list[float]:
         float(e.depth), e.at / max(1, length), float(len(siblings)), sum(beside) / max(1, len(beside)),
         float(sum(s.tag == e.tag for s in siblings)), e.parent.linked / max(1, e.parent.size) if e.parent else 0.0,
         np.log1p(e.parent.size) if e.parent else 0.0, float(e.tag == "p"), float(e.tag[:1] == "h" and e.tag[1:].isdigit()),
-        float(e.tag == "li"), -1.0 if hidden else float(e.article), -1.0 if hidden else float(e.around),
-        -1.0 if hidden else float(len(e.words & ARTICLE)),
+        float(e.tag == "li"), e.article, e.around, float(e.named), float(len(e.words & ARTICLE)),
     ]
 
 
-@dataclass
-class Extractor:
-    marked: Trees
-    unmarked: Trees
-
-
-def main_text(page: str, extractor: Extractor) -> str:
+def main_text(page: str, trees: Trees) -> str:
     """The text of the elements kept, each block with single blanks, joined by a blank."""
     elements = _measure(parse(page))
-    hidden = not any(e.tag in ("article", "main") for e in elements)
-    trees = extractor.unmarked if hidden else extractor.marked
-    chance = np.clip(trees.score(np.array([features(e, len(page), hidden) for e in elements])), 1e-6, 1 - 1e-6)
+    chance = np.clip(trees.score(np.array([features(e, len(page)) for e in elements])), 1e-6, 1 - 1e-6)
     gain = dict(zip(map(id, elements), (np.log(chance / (1 - chance)) * [e.own for e in elements]).tolist()))
     worth: dict[int, float] = {}
     for e in reversed(elements):
@@ -189,29 +188,22 @@ def main_text(page: str, extractor: Extractor) -> str:
     return " ".join("".join(parts).split())
 
 
-def fit_extraction(pages: DataFrame, page: str = "html", sample_pages: int = SAMPLE_PAGES) -> Extractor:
-    """Learn from about ``sample_pages`` pages with an article or main element, chosen by a hash."""
-    texts = pages.select(F.col(page).alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    share = min(1.0, sample_pages / max(1, texts.count()))
-    draw = F.pmod(F.xxhash64("html"), F.lit(1_000_000))
-
-    def describe(sources: list[str]) -> list[list]:
-        rows = []
-        for source in sources:
-            elements = _measure(parse(source))
-            rows.append([{"features": features(e, len(source), hidden), "label": int(e.article and not e.around),
-                          "hidden": hidden}
-                         for e in elements if e.own for hidden in (False, True)])
-        return [rows]
+def fit_extraction(spark: SparkSession, sample_pages: int = SAMPLE_PAGES) -> Trees:
+    """Trees that tell elements with main text from others, learned from ``sample_pages`` invented pages."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(features(e, len(page.source)), int(page.is_main(e.at)))
+                    for page in map(Page, batch.column(0).to_pylist())
+                    for e in _measure(parse(page.source)) if e.own]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())),
+                                              pa.array([r[1] for r in rows], pa.int32())], ["features", "label"])
 
-    rows = map_texts(texts.where(draw < int(share * 1_000_000)), [], "html",
-                     "elements array<struct<features: array<double>, label: int, hidden: boolean>>", describe)
-    known = materialize(rows.select(F.explode("elements").alias("e")).select("e.*"), "page_elements")
-    return Extractor(*(fit_trees(known.where(F.col("hidden") == hidden)) for hidden in (False, True)))
+    seeds = spark.range(0, sample_pages, numPartitions=8)
+    return fit_trees(materialize(seeds.mapInArrow(describe, "features array<double>, label int"), "page_elements"))
 
 
-def extract_text(pages: DataFrame, extractor: Extractor, keep: list[str], page: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, trees: Trees, keep: list[str], page: str = "html") -> DataFrame:
     """The ``keep`` columns of every row with ``text``; empty for null, empty and textless pages."""
-    shared = pages.sparkSession.sparkContext.broadcast(extractor)
+    shared = pages.sparkSession.sparkContext.broadcast(trees)
     return map_texts(pages, keep, page, "text string",
                      lambda sources: [[main_text(s, shared.value) if s else "" for s in sources]])

@@ -121,5 +121,5 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = read_table(spark, tables_dir, "pages")
-    return (extract_text(pages, fit_extraction(pages), ["page_id", "url"])
+    return (extract_text(pages, fit_extraction(spark), ["page_id", "url"])
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
