@@ -41,3 +41,8 @@ def bit_set(prints: DataFrame, column: str) -> np.ndarray:
 
 def in_set(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return bits[prints >> np.uint64(44)] >> (prints & np.uint64(63)) & np.uint64(1) == 1
+
+
+def drawn(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The ``size`` different rows, all if fewer, whose ``columns`` have the smallest hashes."""
+    return rows.distinct().orderBy(F.xxhash64(*columns, F.lit("draw")), *columns).limit(size)

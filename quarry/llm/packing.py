@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarry.llm.vocabulary import read_vocabulary, vocabulary_path
+from quarry.llm.vocabulary import END, read_vocabulary, vocabulary_path
 
 SENTENCE_CUT = 4
 FORCED_CUT = 32
@@ -49,7 +49,7 @@ class Encoder:
         self.ends_sentence[ends] = True
 
     def ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        return self.encoding.encode_to_numpy(text, allowed_special={END}).astype("<u4", copy=False)
 
 
 def choose_cuts(ends: np.ndarray, costs: np.ndarray, window: int) -> list[int]:

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.boosting import Trees, fit_trees
+from quarry.llm.hashing import drawn
 from quarry.llm.texts import map_texts
 from quarry.session import materialize
 
-# Labelled documents to learn from, at most about so many.
+# Most labelled documents and word beginnings to learn from.
 SAMPLE_ROWS = 20_000
 LEXICON_ROWS = 2_000
 # Least advantage of a word among toxic documents, as log odds, for each of three grades.
@@ -105,7 +106,7 @@ class ToxicityModel:
         return np.interp(self.trees.score(np.array(rows)), self.outputs, self.chances)
 
 
-def _learn_words(sample: DataFrame) -> dict[str, float]:
+def _learn_words(sample: DataFrame, lexicon_rows: int) -> dict[str, float]:
     """Weights of the word beginnings that toxic documents have more often than others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,28 +124,30 @@ def _learn_words(sample: DataFrame) -> dict[str, float]:
     rows = (sample.select("text", "label").mapInArrow(count, "stem string, clean long, toxic long")
             .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .where("toxic >= 5").select("stem", weight.alias("weight")).where(F.col("weight") >= GRADES[0])
-            .orderBy(F.desc("weight"), "stem").limit(LEXICON_ROWS).collect())
+            .orderBy(F.desc("weight"), "stem").limit(lexicon_rows).collect())
     return {r["stem"]: r["weight"] for r in rows}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from about ``sample_rows`` labelled documents, chosen by a hash of their ids.
+                 label: str = "toxic", sample_rows: int = SAMPLE_ROWS,
+                 lexicon_rows: int = LEXICON_ROWS) -> ToxicityModel:
+    """Learn from ``sample_rows`` labelled documents, or all if fewer, chosen by a hash of their ids.
+
+    Of the word beginnings that toxic documents prefer, the ``lexicon_rows``
+    with the highest odds count.
 
     Rows with a null id, text or label are left out.  Without labels of both
     kinds every text gets the same score.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).where(
         "doc_id is not null and label in (0, 1)").distinct()
-    share = min(1.0, sample_rows / max(1, known.count()))
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
-    chosen = known.where(draw < int(1_000_000 * share))
+    chosen = drawn(known, sample_rows, "doc_id")
     sample = materialize(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "label", F.pmod(F.xxhash64(F.col("doc_id"), F.lit("part")), F.lit(4)).alias("part")),
         "labelled_sample")
-    weights = _learn_words(sample.where("part < 2"))
+    weights = _learn_words(sample.where("part < 2"), lexicon_rows)
 
     def describe(texts: list[str]) -> list[list]:
         lexicon = Lexicon(weights)

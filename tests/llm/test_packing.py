@@ -14,13 +14,12 @@ from tests.llm.rows import documents, table
 @pytest.fixture(scope="module")
 def reference():
     made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
     return lambda text: made.encode(text, add_special_tokens=False).ids
 
 
 def test_ids_equal_those_of_the_tokenizers_library(reference):
     encoder, rnd = Encoder(vocabulary_path()), random.Random(1)
-    texts = ["", "<|endoftext|>", "it's  'll fine\n\n x"] + [
+    texts = ["", "<|endoftext|>", "a  <|endoftext|> b\n<|endoftext|><|endoftext|>", "<|endoftext|", "it's  'll fine\n\n x"] + [
         "".join(rnd.choice("ab \n'sé1. \x1c\x85\xa0 ²字") for _ in range(rnd.randint(0, 14)))
         for _ in range(3000)]
     for text in texts:
@@ -42,6 +41,24 @@ def test_cuts_are_the_cheapest():
         assert total == best[-1] and cuts[-1] == place[-1]
 
 
+def test_lengths_of_a_power_of_two_need_no_padding():
+    rnd, used = random.Random(5), 0
+    for _ in range(150):
+        ends = np.cumsum([rnd.choice([64, 128, 192, 256, 300]) for _ in range(rnd.randint(1, 14))])
+        place, best = [0, *ends.tolist()], [0]
+
+        def padding(length):
+            return 0 if length in (256, 512, 1024) else 1024 - length
+
+        for j in range(1, len(place)):
+            best.append(min(best[i] + padding(place[j] - place[i]) for i in range(j) if place[j] - place[i] <= 1024))
+        cuts = choose_cuts(ends, np.zeros(len(ends)), 1024)
+        lengths = [b - a for a, b in zip([0, *cuts], cuts)]
+        assert sum(map(padding, lengths)) == best[-1]
+        used += any(n in (256, 512) for n in lengths)
+    assert used > 20
+
+
 def test_every_id_lies_in_one_piece(spark, reference):
     rows = documents()
     got = pack_documents(table(spark, rows)).collect()
