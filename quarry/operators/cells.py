@@ -7,7 +7,7 @@ among several values written at that version the one whose bytes compare
 greatest.  This rule makes a merge independent of row order and idempotent:
 applying a write twice changes nothing.
 
-Every read below is a single aggregation with map-side combining, so a row
+Most reads below are a single aggregation with map-side combining, so a row
 key holding a large share of the cells is reduced inside each task before
 the shuffle.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import lenient_decimal, strict_decimal
+from quarry.operators.running import running
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -67,6 +68,22 @@ def lookup(writes: DataFrame, family: str = "cf", qualifier: str = "price") -> D
     )
 
 
+def lookup_as_of(writes: DataFrame, requests: DataFrame, family: str = "cf", qualifier: str = "price") -> DataFrame:
+    """What one cell held at given moments: ``requests`` with ``cell_value``, null where nothing was written yet.
+
+    ``requests`` holds ``row_key`` and ``as_of``, in the unit of ``version``; a
+    write at that very version counts.  Writes and requests are put in one
+    order and the newest write is carried along it, so a row key with many of
+    them is dealt over several tasks.
+    """
+    cell = writes.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select(
+        "row_key", F.col("version").alias("as_of"), F.lit(False).alias("asked"),
+        F.struct("version", F.col("cell_value").cast("binary").alias("cell_value")).alias("write"))
+    asked = requests.select("row_key", "as_of", F.lit(True).alias("asked"), F.lit(None).cast(cell.schema["write"].dataType).alias("write"))
+    known = running(cell.unionByName(asked), "row_key", [F.col("as_of"), F.col("asked")], {"newest": ("max", "write")})
+    return known.where("asked").select("row_key", "as_of", F.col("newest.cell_value").cast("string").alias("cell_value"))
+
+
 def scan_columns(writes: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per row key with the current text of the chosen cells.
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.functions.numbers import unordered_pair
 from quarry.operators.graph import hop_distances
+from quarry.operators.ranks import link_ranks
 from quarry.operators.relational import share, top_k
 from quarry.plans.common import write_result
 from quarry.sources.delimited import read_delimited
@@ -334,3 +335,11 @@ both_years AS (
          count(*) FILTER (k.Year = y.Year) AS flights
   FROM years y JOIN kept k ON k.Year IN (y.Year, y.Year - 1) GROUP BY ALL)
 SELECT *, CASE WHEN flights_before = 0 THEN 'opened' WHEN flights = 0 THEN 'dropped' ELSE 'kept' END FROM both_years"""
+
+
+def flight_airport_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """Airports ranked by the traffic that leads to them, directly and through other well-connected airports."""
+    legs = read_table(spark, tables_dir, "flights").where(
+        "Year > 1900 and not (Cancelled <=> 1) and Origin is not null and Dest is not null")
+    links = legs.groupBy(F.col("Origin").alias("src"), F.col("Dest").alias("dst")).agg(F.count("*").alias("weight"))
+    return link_ranks(links, damping).select(F.col("node").alias("airport"), "rank")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import plain_decimal_text
-from quarry.operators.cells import current_cells, lookup, replace_cells_table, rows_to_cells, \
+from quarry.operators.cells import current_cells, lookup, lookup_as_of, replace_cells_table, rows_to_cells, \
     typed_sales
 from quarry.session import new_folder, run_token
 from quarry.tables import read_table
@@ -203,3 +203,21 @@ marked AS (SELECT *, row_number() OVER k AS n, lag((product, town, price)) OVER
 SELECT row_key, version, lead(version) OVER (PARTITION BY row_key ORDER BY version), decode(product), decode(town),
        decode(price)
 FROM marked WHERE n = 1 OR before IS DISTINCT FROM (product, town, price)"""
+
+
+
+def cells_get_as_of(spark: SparkSession, tables_dir: str, family: str = "cf", qualifier: str = "price") -> DataFrame:
+    """What a cell of every sale held when the sale was first written, and 1, 6 and 24 hours later."""
+    cells = _cells(spark, tables_dir)
+    hours = F.explode(F.array(*map(F.lit, (0, 1, 6, 24))))
+    requests = cells.groupBy("row_key").agg(F.min("version").alias("first")).withColumn("hours", hours).select(
+        "row_key", (F.col("first") + F.col("hours").cast("long") * 3_600_000).alias("as_of"))
+    return lookup_as_of(cells, requests, family, qualifier)
+
+
+CELLS_GET_AS_OF_SQL = """
+WITH requests AS (SELECT row_key, min(version) + unnest([0, 1, 6, 24]) * 3600000 AS as_of FROM product_cells GROUP BY row_key)
+SELECT r.row_key, r.as_of, decode(arg_max(w.cell_value, (w.version, w.cell_value)))
+FROM requests r LEFT JOIN product_cells w ON w.row_key = r.row_key AND w.family = 'cf' AND w.qualifier = 'price'
+                                         AND w.version <= r.as_of
+GROUP BY r.row_key, r.as_of"""
