@@ -28,7 +28,7 @@ def consume_folder(spark: SparkSession, source: str, like: DataFrame, sink: str,
     """Drain a stream folder into ``sink`` exactly once and return the stored records."""
     stream = read_stream(spark, source, like=like, files_per_batch=files_per_batch)
     consume(stream, sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch")
 
 
 def word_count_folder(spark: SparkSession, source: str, like: DataFrame, changelog: str,

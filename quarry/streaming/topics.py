@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import session_conf
+from quarry.streaming.ledger import remember, unseen
 
 # Process everything that is there, then stop.  ``{"processingTime": "10 seconds"}`` keeps a query running.
 DRAIN = {"availableNow": True}
@@ -121,17 +122,21 @@ def start_changes(changes: DataFrame, changelog: str, checkpoint: str, fmt: str
 def consume(stream: DataFrame, sink: str, checkpoint: str, trigger: Mapping = DRAIN) -> StreamingQuery:
     """Store each record of the topic once in an append-only table.
 
-    A record is identified by ``(topic, partition_id, stream_offset)``;
-    redelivered copies are dropped by a deduplication kept in the state
-    store.  The checkpoint commits progress, so a restart resumes after the
-    last committed batch and replays nothing into the table.
+    A record is identified by ``(topic, partition_id, stream_offset)``.  The
+    folder ``stored`` beside the checkpoint's own files keeps a bit for each
+    record, and redelivered copies are dropped by it.  The checkpoint commits
+    progress, so a restart resumes after the last committed batch.  A batch
+    that was cut off runs again and replaces its part of the table.
     """
-    unique = stream.dropDuplicates(RECORD_ID).select(*RECORD_COLUMNS)
-    writer = (unique.writeStream.format("parquet")
-              .option("path", sink)
-              .option("checkpointLocation", checkpoint)
-              .trigger(**trigger))
-    return start_stateful(writer, stream.sparkSession)
+    ledger = f"{checkpoint}/stored"
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        part = f"{sink}/batch={batch_id}"
+        unseen(records.select(*RECORD_COLUMNS), ledger, batch_id).write.mode("overwrite").parquet(part)
+        remember(records.sparkSession.read.schema(records.select(*RECORD_COLUMNS).schema).parquet(part), ledger, batch_id)
+
+    return (stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
