@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import full_match
 from quarry.operators.graph import shared_group_distances
+from quarry.operators.groups import lasting_groups
 from quarry.operators.skew import salted_join
 from quarry.plans.common import write_result
 from quarry.session import materialize
@@ -222,6 +223,13 @@ def film_artist_activity(spark: SparkSession, tables_dir: str, country: str = "U
     return write_result(result, "film_artist_activity", write_delimited, output)
 
 
+def film_frequent_casts(spark: SparkSession, tables_dir: str, least_actors: int = 3, least_films: int = 2) -> DataFrame:
+    """Groups of actors who keep working together, with the number of films they share."""
+    fd, _ = _docs(spark, tables_dir)
+    return lasting_groups(role_triples(roles_of(fd)), "film_id", "actor_id", least_actors, least_films).select(
+        F.col("items").alias("actors"), F.col("baskets").alias("films"))
+
+
 def artist_collaboration_distance(spark: SparkSession, tables_dir: str,
                                   source: str = "artist:1") -> DataFrame:
     return collaboration_distance(role_triples(roles_of(_docs(spark, tables_dir)[0])), source)
