@@ -5,7 +5,8 @@ three-word shingles the one with the smallest hash is kept.  An inverted
 index of the templates' fingerprints proposes where a template may start in a
 text; aligning the two word by word within a band tells how much of the
 template is there, and where.  Notices of different licences often differ in
-a single word, so names and versions must be the template's own.
+a single word, so names and versions must be the template's own.  Notices too
+short for fingerprints are read by :mod:`quarry.llm.notices`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame
 
+from quarry.llm.notices import named_licenses
 from quarry.llm.texts import map_texts
 from quarry.llm.words import Words
 
@@ -156,7 +158,9 @@ class Templates:
 
     def find(self, texts: list[str]) -> list[list]:
         """Per text the notices found: name, share of the template's words, start and end in code points."""
-        words, found = Words(texts), [[] for _ in texts]
+        words = Words(texts)
+        # Licences named in short notices; a template that covers the name tells more of the notice.
+        found = [[(a, b, name, 1.0, -1) for a, b, name in names] for names in named_licenses(texts)]
         places, hashes = _winnow(words)
         low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
         tried: dict[tuple[int, int], int] = {}
@@ -203,8 +207,10 @@ def find_licenses(docs: DataFrame, keep: list[str], text: str = "text",
     """The ``keep`` columns of every row with ``licenses``: name, coverage, start and end of each notice.
 
     A notice counts if at least ``coverage`` of a template's words stand in
-    the text in order, with the same licence names, conditions and versions.  Null and empty texts have none.  ``templates`` are
-    pairs of a name and a text of three words or more.
+    the text in order, with the same licence names, conditions and versions.
+    So does a name that follows the opening of a notice; then start and end
+    are the name's.  Null and empty texts have none.  ``templates`` are pairs
+    of a name and a text of three words or more.
     """
     index = Templates(templates or TEMPLATES, coverage)
     return map_texts(docs, keep, text,

@@ -9,6 +9,7 @@ from quarry.llm.contamination import find_contamination
 from quarry.llm.languages import guess_languages, language_samples
 from quarry.llm.licenses import find_licenses
 from quarry.llm.minhash import minhash_components
+from quarry.llm.notices import find_named_licenses
 from quarry.llm.packing import pack_documents
 from quarry.llm.pages import extract_text, fit_extraction
 from quarry.llm.repeats import keyed_texts, remove_repeats
@@ -118,6 +119,13 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
             ":", x["license"], x["start"].cast("string"), x["end"].cast("string")))).alias("spans"))
 
 
+def text_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence that a notice in a program source or manual names, with the place of its name."""
+    found = find_named_licenses(read_table(spark, tables_dir, "licensed_texts"), ["text_id"], "body")
+    return found.select("text_id", F.inline("names")).select(
+        "text_id", F.col("start").cast("int").alias("start_char"), F.col("end").cast("int").alias("end_char"), "license")
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = read_table(spark, tables_dir, "pages")
