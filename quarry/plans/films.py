@@ -135,6 +135,14 @@ def collaboration_distance(triples: DataFrame, source: str = "artist:1") -> Data
                                   node="artist_id", depth="distance")
 
 
+def rejected_texts(parsed_films: DataFrame, parsed_artists: DataFrame) -> DataFrame:
+    """File, reason and text of each rejected document of either kind."""
+    kinds = {"film": parsed_films, "artist": parsed_artists}
+    films, artists = (parsed.where("reason is not null").select(F.lit(kind).alias("kind"), "file_name", "reason", "body")
+                      for kind, parsed in kinds.items())
+    return films.unionByName(artists)
+
+
 def json_files_to_csv(spark: SparkSession, films_path: str, artists_path: str,
                       output_path: str) -> DataFrame:
     """Convert concatenated pretty-printed film and artist JSON files into three CSV outputs.
@@ -153,10 +161,7 @@ def json_files_to_csv(spark: SparkSession, films_path: str, artists_path: str,
         "films": flatten_films(pf),
         "artists": flatten_artists(pa),
         "film_actors": flatten_roles(pf),
-        "rejected": pf.where(F.col("reason").isNotNull()).select(
-            F.lit("film").alias("kind"), "file_name", "reason", "body").unionByName(
-            pa.where(F.col("reason").isNotNull()).select(
-                F.lit("artist").alias("kind"), "file_name", "reason", "body")),
+        "rejected": rejected_texts(pf, pa),
     }
     counts = []
     for name, df in outputs.items():

@@ -33,22 +33,26 @@ _FILM_FIELDS = "_id STRING, title STRING, year STRING, genre STRING, country STR
 _ARTIST_FIELDS = "_id STRING, last_name STRING, first_name STRING, birth_date STRING"
 
 
-def read_concatenated(spark: SparkSession, path: str) -> DataFrame:
+def read_concatenated(spark: SparkSession, path: str, placed: bool = False) -> DataFrame:
     """Documents of files holding pretty-printed JSON objects back to back.
 
     A document starts at each line whose first character is ``{``.  The files
     are cut at every line feed followed by ``{``, which keeps the read
     splittable: a large file is read by many tasks and no file is ever held
     whole in memory.  LF and CRLF line ends both work.  Returns
-    ``(file_name, body)``.
+    ``(file_name, body)``; if ``placed``, also ``place``, which orders the
+    documents by file name and by where they stand in the file.
     """
     raw = spark.read.option("lineSep", "\n{").text(path)
     # A byte-order mark may precede a file's first object; blank lines there are a piece of their own.
     text = F.regexp_replace(F.col("value"), r"\A\x{FEFF}", "")
     body = F.when(text.startswith("{"), text).otherwise(F.concat(F.lit("{"), text))
+    # The part of a file that one task reads has a start of its own; within it, ids rise.
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.regexp_replace(body, r"\n\z", "").alias("body"),
+        *([place.alias("place")] if placed else []),
     ).where(F.trim(F.col("body")) != "{")
 
 
@@ -115,20 +119,12 @@ def flatten_films(parsed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_roles(parsed: DataFrame) -> DataFrame:
-    """One row per cast entry, stopping at the first incomplete entry of each film.
+def with_cast(parsed: DataFrame) -> DataFrame:
+    """Add ``cast``: the ``_id`` and ``role`` of each cast entry before the first incomplete one.
 
-    A document qualifies when it is one object with keys ``_id`` and
-    ``title`` and a non-null title; other keys are not required.  An entry
-    lacking ``_id`` or ``role``, or with a null role, ends the walk: it and
-    all later entries give nothing.
+    An entry lacking ``_id`` or ``role``, or with a null role, ends the walk.
+    A film without ``actors`` has a null ``cast``.
     """
-    qualifies = (
-        _is_object(F.col("body"), F.col("_keys"))
-        & F.array_contains(F.col("_keys"), "_id")
-        & F.array_contains(F.col("_keys"), "title")
-        & F.col("f.title").isNotNull()
-    )
     entries = F.transform(
         F.from_json(F.col("f.actors"), "ARRAY<STRING>"),
         lambda e: F.struct(F.json_object_keys(e).alias("k"),
@@ -143,17 +139,30 @@ def flatten_roles(parsed: DataFrame) -> DataFrame:
         )
         return ~F.coalesce(complete, F.lit(False))
 
-    cast = parsed.where(qualifies).select(
-        F.col("f._id").alias("film_id"), F.col("f.title").alias("title"),
-        _computed_once(entries.alias("entries")),
+    cast = parsed.select("*", _computed_once(entries.alias("_entries")))
+    stop = F.array_position(F.transform(F.col("_entries"), incomplete), True)
+    kept = F.when(stop == 0, F.col("_entries")).otherwise(F.slice(F.col("_entries"), 1, stop - 1))
+    return cast.withColumn("cast", kept["v"]).drop("_entries")
+
+
+def flatten_roles(parsed: DataFrame) -> DataFrame:
+    """One row per cast entry, stopping at the first incomplete entry of each film.
+
+    A document qualifies when it is one object with keys ``_id`` and
+    ``title`` and a non-null title; other keys are not required.
+    """
+    qualifies = (
+        _is_object(F.col("body"), F.col("_keys"))
+        & F.array_contains(F.col("_keys"), "_id")
+        & F.array_contains(F.col("_keys"), "title")
+        & F.col("f.title").isNotNull()
     )
-    stop = F.array_position(F.transform(F.col("entries"), incomplete), True)
-    kept = F.when(stop == 0, F.col("entries")).otherwise(F.slice(F.col("entries"), 1, stop - 1))
-    return cast.select("film_id", "title", F.explode(kept).alias("e")).select(
-        "film_id",
+    cast = with_cast(parsed.where(qualifies))
+    return cast.select("f._id", "f.title", F.explode("cast").alias("e")).select(
+        F.col("_id").alias("film_id"),
         replace_commas(F.col("title")).alias("film_title"),
-        F.col("e.v._id").alias("actor_id"),
-        replace_commas(F.col("e.v.role")).alias("role"),
+        F.col("e._id").alias("actor_id"),
+        replace_commas(F.col("e.role")).alias("role"),
     )
 
 
