@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_folder
+from quarry.streaming.replies import latest_replies, start_replies
 from quarry.streaming.sessions import latest_sessions, start_sessions
 from quarry.streaming.topics import consume, line_records, publish, read_stream, table_stream
 from quarry.streaming.word_count import latest_counts, start_changelog
@@ -45,3 +46,11 @@ def sessions_folder(spark: SparkSession, source: str, like: DataFrame, changelog
     stream = read_stream(spark, source, like=like, files_per_batch=files_per_batch)
     start_sessions(stream, changelog, checkpoint).awaitTermination()
     return latest_sessions(spark, changelog)
+
+
+def replies_folder(spark: SparkSession, requests: str, replies: str, like: DataFrame, changelog: str,
+                   checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Drain a folder of requests and one of replies; return every request with its first reply."""
+    asked, answered = (read_stream(spark, path, like=like, files_per_batch=files_per_batch) for path in (requests, replies))
+    start_replies(asked, answered, changelog, checkpoint).awaitTermination()
+    return latest_replies(spark, changelog)
