@@ -177,6 +177,11 @@ def _docs(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "film_docs"), read_table(spark, tables_dir, "artist_docs")
 
 
+def _parsed_once(film_docs: DataFrame) -> DataFrame:
+    """Parsed film documents without their text, stored for jobs that need both the films and their casts."""
+    return materialize(parse_films(film_docs).select("_keys", "f", "reason"), "parsed_films")
+
+
 def film_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films_of(_docs(spark, tables_dir)[0])
 
@@ -217,14 +222,16 @@ def film_cast_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def film_cast_size(spark: SparkSession, tables_dir: str, country: str = "US") -> DataFrame:
     fd, ad = _docs(spark, tables_dir)
-    return cast_size(films_of(fd), role_triples(roles_of(fd)), artists_of(ad), country)
+    parsed = _parsed_once(fd)
+    return cast_size(flatten_films(parsed), role_triples(flatten_roles(parsed)), artists_of(ad), country)
 
 
 def film_artist_activity(spark: SparkSession, tables_dir: str, country: str = "US",
                          output: str | None = None) -> DataFrame:
     """Activity of every artist, also written as comma-separated lines to ``output``."""
     fd, ad = _docs(spark, tables_dir)
-    result = artist_activity(films_of(fd), role_triples(roles_of(fd)), artists_of(ad), country)
+    parsed = _parsed_once(fd)
+    result = artist_activity(flatten_films(parsed), role_triples(flatten_roles(parsed)), artists_of(ad), country)
     return write_result(result, "film_artist_activity", write_delimited, output)
 
 

@@ -152,7 +152,7 @@ def flatten_roles(parsed: DataFrame) -> DataFrame:
     ``title`` and a non-null title; other keys are not required.
     """
     qualifies = (
-        _is_object(F.col("body"), F.col("_keys"))
+        ~F.col("reason").eqNullSafe("unparsable")
         & F.array_contains(F.col("_keys"), "_id")
         & F.array_contains(F.col("_keys"), "title")
         & F.col("f.title").isNotNull()
