@@ -9,9 +9,10 @@ coordinates become candidates.
 Equal sets are merged before, so copies cost one row.  Candidates are not
 compared all with all.  First every set is held against the leader of a band
 it is in: the set that meets most others, which is near the source that
-copies were made from.  Sets linked that way form groups.  Only sets of one band that
-are still in different groups are then compared with each other.  Every link
-is confirmed on the full sets.
+copies were made from.  Sets linked that way form groups.  Only sets of bands that still
+hold different groups are then compared with each other, and only those that
+have one of their rarest shingles in common.  Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import bit_set, in_set
@@ -41,6 +42,8 @@ MOST_APART = 24
 SHARES = 16
 # Times that each band names a new leader before the rest is compared.
 LEADERS = 2
+# Shingles that a task holds of each of two blocks of sets, each set counting as at least BLOCK_ROW.
+BLOCK_SIZE, BLOCK_ROW = 1 << 18, 128
 
 _SPREAD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 _TURNED = np.uint32(0xC2B2AE35), np.uint32(0x27D4EB2F), np.uint32(0x165667B1)
@@ -139,6 +142,13 @@ def _full_sets(rows: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                        .select("set_id", "shingles"), "shingle_sets")
 
 
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have at least ``percent`` hundredths of their union in common."""
+    at = np.searchsorted(one, other)
+    common = int((one[np.minimum(at, len(one) - 1)] == other).sum())
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets have at least ``percent`` hundredths of their union in common.
 
@@ -159,9 +169,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 if not b.is_valid:
                     held = shingles.copy()
                     continue
-                at = np.searchsorted(held, shingles)
-                common = int((held[np.minimum(at, len(held) - 1)] == shingles).sum())
-                if 100 * common >= percent * (len(held) + len(shingles) - common):
+                if _similar(held, shingles, percent):
                     found.append((a.as_py(), b.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)],
                                              ["a", "b"])
@@ -171,6 +179,77 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``(set_id, root, one, block)`` for the sets in ``members``, which have a row for each of their bands.
+
+    Sets that mostly meet the same ``lead`` are dealt into blocks of their
+    own, of bounded size, so that most pairs lie within few pairs of blocks.
+    """
+    named = ["set_id", "root", "one"]
+    homes = materialize(members.groupBy(*named, "lead").count().groupBy(*named).agg(
+        F.max(F.struct("count", "lead"))["lead"].alias("home")), "open_sets")
+    blocks = homes.groupBy("home").agg(
+        F.ceil(F.sum(F.greatest("one.size", F.lit(BLOCK_ROW))) / BLOCK_SIZE).alias("blocks"))
+    return salted_join(homes, blocks, "home").select(
+        *named, F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks")).alias("block"))
+
+
+def _pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``members`` from different groups whose rarest shingles leave room for a link.
+
+    ``cell`` is the same for all pairs from the same two blocks.
+
+    Similar sets have one of their rarest shingles in common, so only those
+    are joined.  Changes that copies do not share are their rarest shingles:
+    copies changed too much to be linked meet nearly no other.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles = np.frombuffer(raw.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), set_id)), pa.array(shingles)],
+                                                 ["set_id", "shingle"])
+
+    elements = (sets.join(members, "set_id", "left_semi").select("set_id", "shingles")
+                .mapInArrow(spread, "set_id long, shingle long"))
+    common = elements.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    of_set = Window.partitionBy("set_id")
+    size = F.col("one.size")
+    # Shingles that no other set has come first; they are counted, not joined.
+    placed = (elements.join(common, "shingle")
+              .select("set_id", "shingle", F.row_number().over(of_set.orderBy("n", "shingle")).alias("place"),
+                      F.count("*").over(of_set).alias("n_common"))
+              .join(members, "set_id").withColumn("place", F.col("place") + size - F.col("n_common"))
+              .withColumn("rest", size - F.col("place")))
+    rare = materialize(placed.where(100 * (F.col("rest") + 1) >= percent * size).drop("n_common"), "rare_shingles")
+    # The smaller set of a pair needs fewer of its shingles looked at.
+    smaller = rare.where((100 + percent) * (F.col("rest") + 1) >= 2 * percent * size).alias("x")
+    most = F.least("x.place", "y.place") + F.least("x.rest", "y.rest")
+    return smaller.join(rare.alias("y"), (
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
+        & (F.struct("x.one.size", "x.set_id") < F.struct("y.one.size", "y.set_id"))
+        & ((100 + percent) * most >= percent * (F.col("x.one.size") + F.col("y.one.size")))
+        & _may_link("x.one", "y.one", percent))).select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"),
+        F.xxhash64(F.least("x.block", "y.block"), F.greatest("x.block", "y.block")).alias("cell")).distinct()
+
+
+def _confirmed_in_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """As ``_confirmed``, but every set travels once for each cell it has pairs in."""
+    pairs = materialize(pairs, "pairs")
+    held = (pairs.select(F.col("cell").alias("held_in"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
+            .join(sets, "set_id"))
+
+    def compare(asked: pa.Table, members: pa.Table) -> pa.Table:
+        found = {i: np.frombuffer(raw.as_buffer(), np.uint64)
+                 for i, raw in zip(members["set_id"].to_pylist(), members["shingles"])}
+        kept = [_similar(found[a], found[b], percent)
+                for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist())]
+        return asked.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return pairs.groupBy("cell").cogroup(held.groupBy("held_in")).applyInArrow(compare, "a long, b long")
+
+
 def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        words: int = 4, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
@@ -215,12 +294,10 @@ def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                      .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
                      .select(F.col("best.leader").alias("a"), F.col("set_id").alias("b")))
         else:
-            grouped = materialize(salted_join(grouped, apart.select("band"), "band", "left_semi", hot=hot), "open_bands")
-            others = grouped.select("band", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "one", "root")))
-            pairs = (salted_join(grouped, others, "band", hot=hot)
-                     .where("root <> other_root and set_id < other_set_id").where(_may_link("one", "other_one", percent))
-                     .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
-        found = materialize(_confirmed(pairs, sets, percent), "links")
+            members = salted_join(grouped, apart.select("band", F.col("lead.set_id").alias("lead")), "band", hot=hot)
+            pairs = _pairs_apart(materialize(_in_blocks(members), "blocks"), sets, percent)
+        confirm = _confirmed if turn < LEADERS else _confirmed_in_cells
+        found = materialize(confirm(pairs, sets, percent), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = component_roots(links)
