@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from quarry.llm import minhash
 from quarry.llm.minhash import BANDS, ROWS, minhash_components, shingle_set, signatures
 from tests.llm.rows import documents, table, words
 
@@ -49,6 +50,14 @@ def test_components_equal_comparing_all_pairs(spark, rows):
     assert found(minhash_components(table(spark, rows))) == plain_components(rows, 80)
 
 
+def test_sets_compared_across_small_blocks(spark, monkeypatch):
+    """Without leaders, every link comes from the comparison of blocks; here a block holds a few sets."""
+    monkeypatch.setattr(minhash, "LEADERS", 0)
+    monkeypatch.setattr(minhash, "BLOCK_SIZE", 500)
+    rows = near_copies(5, 6, 12)
+    assert found(minhash_components(table(spark, rows))) == plain_components(rows, 80)
+
+
 def test_sets_are_those_of_plain_words():
     for _, text in documents():
         assert len(shingle_set(text or "")) == len(plain_set(text))
