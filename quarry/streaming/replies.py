@@ -1,12 +1,13 @@
 """For each request of one stream, the first reply with its key in another, found while both arrive.
 
 Time is cut into slots as long as a reply may take, so a request finds its
-reply in its own slot or the next.  State is kept for each key and slot:
-that deals the records of a busy key over many tasks, and a slot is
-forgotten once no record of its time can arrive any more.  A late reply may
-be earlier than the one found before; the changelog then gets the new answer.
-Answers only ever get earlier, so redelivered records, batches that run
-again and any order of arrival lead to the same final state.
+reply in its own slot or the next.  Spark gathers the records of each key and
+pair of slots: that deals the records of a busy key over many tasks, and a
+pair is forgotten once no record of its time can arrive any more.  Answers
+are looked up for many keys at once.  A late reply may be earlier than the one
+found before; the changelog then gets the new answer.  Answers only ever get
+earlier, so redelivered records, batches that run again and any order of
+arrival lead to the same final state.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.streaming.sessions import JSON
 from quarry.streaming.topics import DRAIN, RECORD_ID, start_changes
@@ -26,17 +27,26 @@ from quarry.streaming.topics import DRAIN, RECORD_ID, start_changes
 LIMIT_SECONDS = 10 * 60
 # How far behind the newest record one may be and still count.
 DELAY = "8 days"
-STATE = ("topic array<string>, partition_id array<int>, stream_offset array<long>, asked array<long>, "
-         "replies array<long>")
 FOUND = "msg_key string, topic string, partition_id int, stream_offset long, asked long, replied long"
 VALUE = "topic string, partition_id int, stream_offset long, requested_at timestamp, replied_at timestamp"
 NONE = np.iinfo(np.int64).max
 
 
-def first_after(asked: np.ndarray, replies: np.ndarray, limit: int) -> np.ndarray:
-    """The first of the sorted ``replies`` from each time in ``asked`` on, ``NONE`` if it takes over ``limit``."""
-    found = np.append(replies, NONE)[np.searchsorted(replies, asked)]
-    return np.where(found - asked <= limit, found, NONE)
+def first_after(group: np.ndarray, asked: np.ndarray, reply_group: np.ndarray, replies: np.ndarray,
+                limit: int) -> np.ndarray:
+    """The first of its group's ``replies`` from each time in ``asked`` on, ``NONE`` if it takes over ``limit``."""
+    # At equal times requests are sorted first: a reply answers those of its own time.
+    groups, times = np.concatenate([group, reply_group]), np.concatenate([asked, replies])
+    is_reply = np.arange(len(times)) >= len(asked)
+    order = np.lexsort((is_reply, times, groups))
+    places = np.where(is_reply[order], np.arange(len(order)), len(order))
+    after = np.minimum.accumulate(places[::-1])[::-1]
+    at = np.append(order, -1)[after]
+    found = np.full(len(times), NONE)
+    meets = (at >= 0) & (groups[at] == groups[order])
+    meets[meets] = times[at[meets]] - times[order[meets]] <= limit
+    found[order[meets]] = times[at[meets]]
+    return found[:len(asked)]
 
 
 def reply_changes(requests: DataFrame, replies: DataFrame, limit_seconds: int = LIMIT_SECONDS,
@@ -49,38 +59,39 @@ def reply_changes(requests: DataFrame, replies: DataFrame, limit_seconds: int =
     limit = limit_seconds * 1_000_000
     size = max(limit, 1_000_000)
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        columns = [*RECORD_ID, "asked"]
-        *stored, before = state.get if state.exists else [[]] * 5
-        old = pd.DataFrame(dict(zip(columns, map(list, stored))))
-        before = np.array(before, np.int64)
-        new = pd.concat(list(frames))
-        times = np.union1d(before, new["at"][new["reply"]].to_numpy(np.int64))
-        asking = new[~new["reply"]].rename(columns={"at": "asked"})[columns]
-        every = (pd.concat([old, asking]) if len(old) else asking).drop_duplicates(RECORD_ID, ignore_index=True)
-        asked = every["asked"].to_numpy(np.int64)
-        replied = first_after(asked, times, limit)
-        changed = replied != first_after(asked, before, limit)
-        # New requests are reported at once, by the slot they were made in.
-        changed[len(old):] = (replied[len(old):] != NONE) | (asked[len(old):] >= key[1])
-        state.update((*(every[c].tolist() for c in columns), times.tolist()))
-        state.setTimeoutTimestamp(max((int(key[1]) + size) // 1000, state.getCurrentWatermarkMs() + 1))
-        yield every.assign(msg_key=key[0], replied=replied)[changed][["msg_key", *columns, "replied"]]
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("records")
+            group = pc.list_parent_indices(lists).to_numpy()
+            every = pa.Table.from_struct_array(lists.flatten())
+            at, reply, fresh = (every[c].to_numpy() for c in ("at", "reply", "arrived"))
+            fresh = fresh == batch.column("now").to_numpy()[group]
+            asking, old = ~reply, reply & ~fresh
+            asked = group[asking], at[asking]
+            replied = first_after(*asked, group[reply], at[reply], limit)
+            changed = fresh[asking] | (replied != first_after(*asked, group[old], at[old], limit))
+            rows = np.flatnonzero(asking)[changed]
+            found = replied[changed]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("msg_key").take(pa.array(group[rows])),
+                 *(every[c].take(pa.array(rows)).combine_chunks() for c in (*RECORD_ID, "at")),
+                 pa.array(found, mask=found == NONE)], ["msg_key", *RECORD_ID, "asked", "replied"])
 
     def records(stream: DataFrame, reply: bool) -> DataFrame:
-        at = F.unix_micros("ts")
-        slot = at - F.pmod(at, F.lit(size))
-        slots = F.array(slot) if reply else F.array(slot, slot + size)
+        # Replies count by their time alone.
+        named = [(F.lit(None).cast(stream.schema[c].dataType) if reply else F.col(c)).alias(c) for c in RECORD_ID]
         return stream.where("msg_key is not null").select(
-            "msg_key", "ts", *RECORD_ID, at.alias("at"), F.lit(reply).alias("reply"), F.explode(slots).alias("slot"))
+            "msg_key", "ts", F.struct(F.unix_micros("ts").alias("at"), F.lit(reply).alias("reply"), *named,
+                                      F.unix_micros(F.current_timestamp()).alias("arrived")).alias("record"))
 
+    slots = F.window("ts", f"{2 * size} microseconds", f"{size} microseconds")
     return (records(requests, False).unionByName(records(replies, True)).withWatermark("ts", delay)
-            .groupBy("msg_key", "slot")
-            .applyInPandasWithState(update, FOUND, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-            .withColumn("replied", F.when(F.col("replied") != int(NONE), F.col("replied"))))
+            .withColumn("slots", slots)
+            .where(F.col("record.reply") | (F.col("record.at") < F.unix_micros("slots.start") + size))
+            .groupBy("msg_key", "slots").agg(F.collect_set("record").alias("records"))
+            # The time of the batch tells its own records from those that came before.
+            .select("msg_key", "records", F.unix_micros(F.current_timestamp()).alias("now"))
+            .mapInArrow(answer, FOUND))
 
 
 def start_replies(requests: DataFrame, replies: DataFrame, changelog: str, checkpoint: str,

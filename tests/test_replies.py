@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from quarry.streaming.jobs import replies_folder
-from quarry.streaming.replies import latest_replies, start_replies
+from quarry.streaming.replies import latest_replies, reply_changes, start_replies
 from quarry.streaming.topics import read_stream
 
 DDL = "topic string, partition_id int, stream_offset long, msg_key string, msg_value string, ts timestamp"
@@ -65,3 +65,22 @@ def test_old_slots_are_forgotten(spark, scratch):
     assert run() <= 4
     assert {(r.stream_offset, r.replied_at) for r in latest_replies(spark, f"{scratch}/log").collect()} == {
         (0, START), (1, None), (2, None)}
+
+
+def test_keys_are_gathered_without_a_python_call_for_each(spark, scratch):
+    like = spark.createDataFrame([], DDL)
+    asked, answered = (read_stream(spark, scratch, like=like) for _ in range(2))
+    plan = reply_changes(asked, answered)._jdf.queryExecution().analyzed().toString()
+    assert "collect_set" in plan and "FlatMapGroups" not in plan
+
+
+def test_answers_that_stay_are_not_published_again(spark, scratch):
+    like = spark.createDataFrame([], DDL)
+    # Invented: three requests, and replies of which only the last changes an earlier answer.
+    for i, replied in enumerate([100, 200, 50]):
+        for part, name, seconds in ((0, "requests", 60 * i), (1, "replies", replied)):
+            row = ("t", part, i, "k", None, START + timedelta(seconds=seconds))
+            spark.createDataFrame([row], DDL).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        replies_folder(spark, f"{scratch}/requests", f"{scratch}/replies", like, f"{scratch}/log", f"{scratch}/ck")
+    log = spark.read.parquet(f"{scratch}/log").selectExpr("batch", "get_json_object(value, '$.stream_offset') AS o")
+    assert [r.o for r in log.orderBy("batch", "o").collect()] == ["0", "1", "0", "2"]
