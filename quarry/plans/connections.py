@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from quarry.plans.flights import scheduled
 from quarry.tables import read_table
 
 DATE = ["Year", "Month", "DayofMonth"]
+# More minutes than any connection takes.
+FAR = np.int64(1) << 60
+# Entries of the largest table made at a time.
+CELLS = 1 << 22
 
 
 def _minutes(clock: str) -> Column:
@@ -16,6 +22,47 @@ def _minutes(clock: str) -> Column:
     return F.floor(F.col(clock) / 100).cast("int") * 60 + F.col(clock) % 100
 
 
+def _best_of_day(origins: np.ndarray, arrives: np.ndarray, came: np.ndarray,
+                 dests: np.ndarray, leaves: np.ndarray, goes: np.ndarray, wait: int) -> np.ndarray:
+    """Shortest connection from each different origin (row) to each different destination (column).
+
+    ``dests`` must be sorted.  The best arrival from every origin is carried
+    forward through the times of departure, so a departure is compared once
+    with each origin and not with each arrival.
+    """
+    times, at = np.unique(leaves, return_inverse=True)
+    row = np.unique(origins, return_inverse=True)[1]
+    width = row.max() + 1
+    reached = np.full((len(times) + 1) * width, FAR)
+    np.minimum.at(reached, np.searchsorted(times, arrives + wait) * width + row, came - arrives)
+    reached = np.minimum.accumulate(reached.reshape(-1, width)[:-1], axis=0)
+    starts = np.flatnonzero(np.diff(dests, prepend=-1))
+    return np.concatenate([
+        np.minimum.reduceat(some[at] + (leaves + goes)[:, None], starts, axis=0).T
+        for some in np.array_split(reached, min(width, len(at) * width // CELLS + 1), axis=1)])
+
+
+def _best_over_stop(legs: pa.Table, wait: int) -> pa.Table:
+    """Shortest connection of each pair of airports over the one stop whose ``legs`` of some days these are."""
+    codes = legs["airport"].combine_chunks().dictionary_encode()
+    columns = [codes.indices.to_numpy(), *(legs[c].to_numpy() for c in ("inbound", "DayofMonth", "Month", "at", "takes"))]
+    order = np.lexsort(columns[:4])
+    airport, inbound, day, month, at, takes = (c[order] for c in columns)
+    best = np.full((len(codes.dictionary),) * 2, FAR)
+    ends = np.flatnonzero((np.diff(month) != 0) | (np.diff(day) != 0)) + 1
+    for first, last in zip([0, *ends], [*ends, len(at)]):
+        middle = first + np.count_nonzero(~inbound[first:last])
+        if first < middle < last:
+            outs, ins = slice(first, middle), slice(middle, last)
+            pairs = np.ix_(np.unique(airport[ins]), np.unique(airport[outs]))
+            best[pairs] = np.minimum(best[pairs], _best_of_day(
+                airport[ins], at[ins], takes[ins], airport[outs], at[outs], takes[outs], wait))
+    np.fill_diagonal(best, FAR)
+    origin, dest = np.nonzero(best < FAR // 2)
+    return pa.table({"origin": codes.dictionary.take(pa.array(origin)), "dest": codes.dictionary.take(pa.array(dest)),
+                     "via": pa.repeat(legs["via"][0], len(origin)), "minutes": best[origin, dest]})
+
+
 def one_stop_connections(f: DataFrame, wait: int = 45) -> DataFrame:
     """Shortest same-day connection of each ordered pair of airports, with its stop.
 
@@ -23,30 +70,24 @@ def one_stop_connections(f: DataFrame, wait: int = 45) -> DataFrame:
     A leg that arrives the next day connects to nothing.  Among equally short
     connections the stop with the smallest code is named.
 
-    A day's legs between two airports are gathered into one row before the
-    join, so a hub's arrivals meet its departures once per pair of airports
-    and not once per pair of flights.  Such a row holds one entry per clock
-    minute at most.
+    The legs of each stop are compared by quarters of a year.  Of those only
+    the shortest connection of each pair of airports goes on, so the rows
+    that follow do not grow with the flights of a day.
     """
     legs = (scheduled(f).where(~F.col("Cancelled").eqNullSafe(1))
             .select(*DATE, "Origin", "Dest", _minutes("CRSDepTime").alias("leaves"),
                     _minutes("CRSArrTime").alias("arrives"), F.col("CRSElapsedTime").alias("takes"))
-            .dropna())
-    first = (legs.where("arrives > leaves").groupBy(*DATE, F.col("Dest").alias("via"), F.col("Origin").alias("origin"),
-                                                    "arrives").agg(F.min("takes").alias("takes"))
-             .groupBy(*DATE, "via", "origin").agg(F.collect_list(F.struct("arrives", "takes")).alias("ins")))
-    second = (legs.groupBy(*DATE, F.col("Origin").alias("via"), F.col("Dest").alias("dest"), "leaves")
-              .agg(F.min("takes").alias("takes"))
-              .groupBy(*DATE, "via", "dest").agg(F.collect_list(F.struct("leaves", "takes")).alias("outs")))
-
-    def shortest(i: Column) -> Column:
-        """Length of the best connection that begins with the arrival ``i``."""
-        reached = F.filter("outs", lambda o: o["leaves"] >= i["arrives"] + wait)
-        return F.array_min(F.transform(reached, lambda o: i["takes"] + o["leaves"] - i["arrives"] + o["takes"]))
-
-    return (first.join(second, [*DATE, "via"]).where("origin <> dest")
-            .select("origin", "dest", "via", F.array_min(F.transform("ins", shortest)).alias("minutes"))
-            .where("minutes is not null")
+            .dropna().groupBy(*DATE, "Origin", "Dest", "leaves", "arrives").agg(F.min("takes").alias("takes")))
+
+    def end(via: str, airport: str, at: str) -> Column:
+        return F.struct(F.col(via).alias("via"), F.col(airport).alias("airport"), F.col(at).cast("long").alias("at"),
+                        F.lit(via == "Dest").alias("inbound"))
+
+    both = F.array(end("Origin", "Dest", "leaves"), end("Dest", "Origin", "arrives"))
+    return (legs.select(*DATE, F.col("takes").cast("long").alias("takes"), "leaves", F.explode(both).alias("end"))
+            .where("NOT end.inbound OR end.at > leaves").select(*DATE, "takes", "end.*")
+            .groupBy("via", "Year", F.ceil(F.col("Month") / 3))
+            .applyInArrow(lambda some: _best_over_stop(some, wait), "origin string, dest string, via string, minutes long")
             .groupBy("origin", "dest").agg(F.min(F.struct("minutes", "via")).alias("best"))
             .select("origin", "dest", F.col("best.minutes").cast("int").alias("minutes"), "best.via"))
 
