@@ -10,9 +10,9 @@ Equal sets are merged before, so copies cost one row.  Candidates are not
 compared all with all.  First every set is held against the leader of a band
 it is in: the set that meets most others, which is near the source that
 copies were made from.  Sets linked that way form groups.  Only sets of bands that still
-hold different groups are then compared with each other, and only those that
-have one of their rarest shingles in common.  Every link is confirmed on the
-full sets.
+hold different groups are then compared with each other, by what tells them
+from their common source: only those are paired that have one of the rarest of
+these differences in common.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -44,6 +44,12 @@ SHARES = 16
 LEADERS = 2
 # Shingles that a task holds of each of two blocks of sets, each set counting as at least BLOCK_ROW.
 BLOCK_SIZE, BLOCK_ROW = 1 << 18, 128
+# Sets are told apart by their differences from a source with so many hundredths of the union in common.
+NEAR = 50
+# Places, a multiple of 64, whose parities bound how much two sets differ.
+PARITY = 1024
+# Stands for the source of sets that are compared whole.
+NO_SOURCE = -1
 
 _SPREAD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 _TURNED = np.uint32(0xC2B2AE35), np.uint32(0x27D4EB2F), np.uint32(0x165667B1)
@@ -120,8 +126,17 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low"))) <= MOST_APART))
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY`` places, whether an odd number of shingles falls there.
+
+    Two sets differ in at least as many shingles as in places.
+    """
+    places = np.bincount((shingles % np.uint64(PARITY)).astype(np.int64), minlength=PARITY)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(rows: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """``(set_id, shingles)`` for the sets in ``chosen``, each made again from one of its texts.
+    """``(set_id, shingles, parity)`` for the sets in ``chosen``, each made again from one of its texts.
 
     A bit set of fixed size tells the tasks which texts to read, so the other
     texts are not shuffled.  Texts that it lets through by mistake are dropped.
@@ -134,12 +149,14 @@ def _full_sets(rows: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
             for at in np.array_split(np.flatnonzero(wanted), wanted.sum() // 500 + 1):
                 sets = [shingle_set(t, words) for t in batch.column(1).take(pa.array(at)).to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array([_print(s) for s in sets], pa.string()),
-                                                  pa.array([s.tobytes() for s in sets], pa.binary())],
-                                                 ["print", "shingles"])
+                                                  pa.array([s.tobytes() for s in sets], pa.binary()),
+                                                  pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))],
+                                                 ["print", "shingles", "parity"])
 
-    made = rows.where("text is not null").select("row_hash", "text").mapInArrow(make, "print string, shingles binary")
+    made = rows.where("text is not null").select("row_hash", "text").mapInArrow(
+        make, "print string, shingles binary, parity array<long>")
     return materialize(made.join(chosen.select("print", "set_id"), "print").dropDuplicates(["set_id"])
-                       .select("set_id", "shingles"), "shingle_sets")
+                       .select("set_id", "shingles", "parity"), "shingle_sets")
 
 
 def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -149,96 +166,164 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(one) + len(other) - common)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets have at least ``percent`` hundredths of their union in common.
+def _beside_leaders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(a, share, b, shingles)`` with the set ``a``, then all sets ``b`` that ``pairs`` hold against it.
 
-    The set ``a`` travels once for each task that compares it, the set ``b`` once for each pair.
+    The set ``a`` has no ``b``.  It travels once for each task that compares it, the set ``b`` once for each pair.
     """
     pairs = materialize(pairs.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)).cast("int")), "pairs")
     named = [sets.select(F.col("set_id").alias(side), "shingles") for side in ("a", "b")]
     leaders = pairs.select("a", "share").distinct().join(named[0], "a").select(
         "a", "share", F.lit(None).cast("long").alias("b"), "shingles")
     members = salted_join(pairs, named[1], "b").select("a", "share", "b", "shingles")
+    return (leaders.unionByName(members).repartition("a", "share")
+            .sortWithinPartitions("a", "share", F.asc_nulls_first("b")))
+
+
+def _held_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, np.ndarray, np.ndarray]]]:
+    """``a``, ``b`` and their sets for the pairs in each batch of ``_beside_leaders``."""
+    held = np.zeros(0, np.uint64)
+    for batch in batches:
+        found = []
+        for a, b, raw in zip(*(batch.column(i) for i in (0, 2, 3))):
+            shingles = np.frombuffer(raw.as_buffer(), np.uint64)
+            if b.is_valid:
+                found.append((a.as_py(), b.as_py(), held, shingles))
+            else:
+                held = shingles.copy()
+        yield found
+
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets have at least ``percent`` hundredths of their union in common."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, np.uint64)
-        for batch in batches:
-            found = []
-            for a, b, raw in zip(*(batch.column(i) for i in (0, 2, 3))):
-                shingles = np.frombuffer(raw.as_buffer(), np.uint64)
-                if not b.is_valid:
-                    held = shingles.copy()
-                    continue
-                if _similar(held, shingles, percent):
-                    found.append((a.as_py(), b.as_py()))
+        for held in _held_pairs(batches):
+            found = [(a, b) for a, b, one, other in held if _similar(one, other, percent)]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)],
                                              ["a", "b"])
 
-    return (leaders.unionByName(members).repartition("a", "share")
-            .sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
-            .mapInArrow(compare, "a long, b long").distinct())
+    return _beside_leaders(pairs, sets).mapInArrow(compare, "a long, b long").distinct()
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """``(set_id, root, one, block)`` for the sets in ``members``, which have a row for each of their bands.
+def _in_blocks(homes: DataFrame) -> DataFrame:
+    """``homes`` with a ``block`` for each set.
 
-    Sets that mostly meet the same ``lead`` are dealt into blocks of their
-    own, of bounded size, so that most pairs lie within few pairs of blocks.
+    Sets with the same home are dealt into blocks of their own, of bounded
+    size, so that most pairs lie within few pairs of blocks.
     """
-    named = ["set_id", "root", "one"]
-    homes = materialize(members.groupBy(*named, "lead").count().groupBy(*named).agg(
-        F.max(F.struct("count", "lead"))["lead"].alias("home")), "open_sets")
     blocks = homes.groupBy("home").agg(
         F.ceil(F.sum(F.greatest("one.size", F.lit(BLOCK_ROW))) / BLOCK_SIZE).alias("blocks"))
     return salted_join(homes, blocks, "home").select(
-        *named, F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks")).alias("block"))
+        "set_id", "root", "one", "parity", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks")).alias("block"))
+
 
+def _differences(members: DataFrame, homes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, source, elements)``: what tells each set from the sources of its bands.
 
-def _pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of ``members`` from different groups whose rarest shingles leave room for a link.
+    The source of a band is the home of its lead.  ``elements`` are the
+    shingles that only one of set and source has.  A set with too little of a
+    source in it has a row with all its shingles and ``NO_SOURCE``.  Two
+    similar sets of a band have a row with the same source: distances to it
+    differ by no more than the distance between the two, and sets within that
+    reach of the border have both rows.
+    """
+    leads = homes.select(F.col("set_id").alias("lead"), F.col("home").alias("a"))
+    pairs = salted_join(members.select("lead", "set_id").distinct(), leads, "lead").select(
+        "a", F.col("set_id").alias("b")).distinct()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _held_pairs(batches):
+            rows = []
+            for source, set_id, one, other in held:
+                apart = np.setxor1d(one, other, assume_unique=True)
+                union = (len(one) + len(other) + len(apart)) // 2
+                if 100 * len(apart) <= (100 - NEAR) * union:
+                    rows.append((set_id, source, apart.tobytes()))
+                if 100 * len(apart) > (percent - NEAR) * union:
+                    rows.append((set_id, NO_SOURCE, None))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                ["set_id", "source", "elements"])
+
+    found = materialize(_beside_leaders(pairs, sets).mapInArrow(
+        compare, "set_id long, source long, elements binary"), "differences")
+    whole = found.where(F.col("source") == NO_SOURCE).select("set_id", "source").distinct().join(
+        sets.select("set_id", "shingles"), "set_id")
+    return found.where(F.col("source") != NO_SOURCE).union(whole)
+
+
+def _pairs_apart(differences: DataFrame, blocks: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)``, and pairs ``(a, b, cell)`` from different groups that leave room for one.
 
     ``cell`` is the same for all pairs from the same two blocks.
 
-    Similar sets have one of their rarest shingles in common, so only those
-    are joined.  Changes that copies do not share are their rarest shingles:
-    copies changed too much to be linked meet nearly no other.
+    Sets are similar when their differences from one source are: few shingles
+    may be in one difference only, at most a share of both sets' sizes.  What
+    a set has left of its own share is its ``room``.  If two sets have room
+    for both differences, they are linked whatever these hold.  All such sets
+    are linked to the one with most room.  Others must have some of
+    their differences in common, and so one of the rarest.  Copies changed in
+    different places meet nearly no other.
     """
+    share = 100 + percent
+    parts = differences.withColumn("n", (F.length("elements") / 8).cast("long")).join(blocks, "set_id").withColumn(
+        "room", (100 - percent) * F.col("one.size") - share * F.col("n"))
+    best = parts.groupBy("source").agg(F.max(F.struct("room", "set_id", "root")).alias("best"))
+    linked = F.col("room") + F.col("best.room") >= 0
+    parts = materialize(salted_join(parts, best, "source").withColumn("linked", linked), "parts")
+    links = parts.where(F.col("linked") & (F.col("root") != F.col("best.root"))).select(
+        F.col("best.set_id").alias("a"), F.col("set_id").alias("b"))
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for set_id, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shingles = np.frombuffer(raw.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), set_id)), pa.array(shingles)],
-                                                 ["set_id", "shingle"])
-
-    elements = (sets.join(members, "set_id", "left_semi").select("set_id", "shingles")
-                .mapInArrow(spread, "set_id long, shingle long"))
-    common = elements.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    of_set = Window.partitionBy("set_id")
-    size = F.col("one.size")
-    # Shingles that no other set has come first; they are counted, not joined.
-    placed = (elements.join(common, "shingle")
-              .select("set_id", "shingle", F.row_number().over(of_set.orderBy("n", "shingle")).alias("place"),
-                      F.count("*").over(of_set).alias("n_common"))
-              .join(members, "set_id").withColumn("place", F.col("place") + size - F.col("n_common"))
-              .withColumn("rest", size - F.col("place")))
-    rare = materialize(placed.where(100 * (F.col("rest") + 1) >= percent * size).drop("n_common"), "rare_shingles")
-    # The smaller set of a pair needs fewer of its shingles looked at.
-    smaller = rare.where((100 + percent) * (F.col("rest") + 1) >= 2 * percent * size).alias("x")
-    most = F.least("x.place", "y.place") + F.least("x.rest", "y.rest")
-    return smaller.join(rare.alias("y"), (
-        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
-        & (F.struct("x.one.size", "x.set_id") < F.struct("y.one.size", "y.set_id"))
-        & ((100 + percent) * most >= percent * (F.col("x.one.size") + F.col("y.one.size")))
+            for set_id, source, raw in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2)):
+                elements = np.frombuffer(raw.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(elements), i)) for i in (set_id, source)] + [pa.array(elements)],
+                    ["set_id", "source", "element"])
+
+    elements = parts.select("set_id", "source", "elements").mapInArrow(
+        spread, "set_id long, source long, element long")
+    common = elements.groupBy("source", "element").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    of_set = Window.partitionBy("set_id", "source")
+    root = F.when(F.col("linked"), F.col("best.root")).otherwise(F.col("root"))
+    # Most room of a set in another group: those with more are linked to the best.
+    other = F.when(F.col("root") == F.col("best.root"), F.least("best.room", -F.col("best.room") - 1)).otherwise(
+        F.col("best.room"))
+    # Elements that no other set has come first; they are counted, not joined.
+    rare = materialize(
+        elements.join(common, ["source", "element"])
+        .select("set_id", "source", "element", F.row_number().over(of_set.orderBy("n_sets", "element")).alias("place"),
+                F.count("*").over(of_set).alias("n_common"))
+        .join(parts.drop("elements").withColumn("root", root).withColumn("other", other), ["set_id", "source"])
+        .withColumn("place", F.col("place") + F.col("n") - F.col("n_common"))
+        .withColumn("rest", F.col("n") - F.col("place"))
+        .where((F.col("place") - 1) * F.when(F.col("source") == NO_SOURCE, 100).otherwise(percent)
+               <= (100 - percent) * F.col("one.size"))
+        .where(2 * share * (F.col("rest") + 1) >= -F.col("room") - F.col("other"))
+        .select("set_id", "source", "element", "rest", "room", "root", "one", "block", "parity"), "rare_elements")
+    # The set with more room needs fewer of its elements looked at.
+    nearer = rare.where(share * (F.col("rest") + 1) >= -F.col("room")).alias("x")
+    least_apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY // 64)),
+                      F.lit(0))
+    pairs = nearer.join(rare.alias("y"), (
+        (F.col("x.source") == F.col("y.source")) & (F.col("x.element") == F.col("y.element"))
+        & (F.col("x.root") != F.col("y.root"))
+        & (F.struct("x.room", "x.set_id") > F.struct("y.room", "y.set_id"))
+        # True of the first element that two similar sets have in common: all others come after it.
+        & (2 * share * (1 + F.least("x.rest", "y.rest")) >= -F.col("x.room") - F.col("y.room"))
+        & (share * least_apart <= (100 - percent) * (F.col("x.one.size") + F.col("y.one.size")))
         & _may_link("x.one", "y.one", percent))).select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"),
         F.xxhash64(F.least("x.block", "y.block"), F.greatest("x.block", "y.block")).alias("cell")).distinct()
+    return links, pairs
 
 
 def _confirmed_in_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """As ``_confirmed``, but every set travels once for each cell it has pairs in."""
     pairs = materialize(pairs, "pairs")
     held = (pairs.select(F.col("cell").alias("held_in"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
-            .join(sets, "set_id"))
+            .join(sets.select("set_id", "shingles"), "set_id"))
 
     def compare(asked: pa.Table, members: pa.Table) -> pa.Table:
         found = {i: np.frombuffer(raw.as_buffer(), np.uint64)
@@ -285,7 +370,8 @@ def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         grouped = grouped.withColumn("alone", F.col("root").isNull()).withColumn("root", F.coalesce("root", "set_id"))
         apart = grouped.groupBy("band").agg(
             F.min("root").alias("least"), F.max("root").alias("most"),
-            F.max(F.struct("alone", "meets", "set_id", "one", "root")).alias("lead")).where(
+            F.max(F.struct("alone", "meets", "set_id", "one", "root")).alias("lead"),
+            F.max(F.struct("meets", "set_id")).alias("central")).where(
             "least <> most")
         if turn < LEADERS:
             pairs = (salted_join(grouped, apart.select("band", "lead"), "band", hot=hot)
@@ -294,10 +380,16 @@ def minhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                      .groupBy("set_id").agg(F.max(F.struct("count", "leader")).alias("best"))
                      .select(F.col("best.leader").alias("a"), F.col("set_id").alias("b")))
         else:
-            members = salted_join(grouped, apart.select("band", F.col("lead.set_id").alias("lead")), "band", hot=hot)
-            pairs = _pairs_apart(materialize(_in_blocks(members), "blocks"), sets, percent)
-        confirm = _confirmed if turn < LEADERS else _confirmed_in_cells
-        found = materialize(confirm(pairs, sets, percent), "links")
+            members = materialize(salted_join(grouped, apart.select("band", F.col("central.set_id").alias("lead")),
+                                              "band", hot=hot).select("set_id", "root", "one", "lead"), "members")
+            homes = materialize(members.groupBy("set_id", "root", "one", "lead").count()
+                                .groupBy("set_id", "root", "one").agg(
+                F.max(F.struct("count", "lead"))["lead"].alias("home"))
+                                .join(sets.select("set_id", "parity"), "set_id"), "open_sets")
+            certain, pairs = _pairs_apart(_differences(members, homes, sets, percent),
+                                          materialize(_in_blocks(homes), "blocks"), percent)
+        found = materialize(_confirmed(pairs, sets, percent) if turn < LEADERS
+                            else _confirmed_in_cells(pairs, sets, percent).union(certain), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = component_roots(links)

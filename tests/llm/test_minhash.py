@@ -58,6 +58,23 @@ def test_sets_compared_across_small_blocks(spark, monkeypatch):
     assert found(minhash_components(table(spark, rows))) == plain_components(rows, 80)
 
 
+def test_copies_changed_in_different_places_are_not_paired(spark, monkeypatch):
+    """Copies of one made-up source, most of them changed too much to be linked, cost few comparisons."""
+    rnd, asked = random.Random(7), []
+    source = words(rnd, 150, 5000)
+    rows = []
+    for i in range(400):
+        text = list(source)
+        for at in rnd.sample(range(len(text)), rnd.randint(1, 10)):
+            text[at] = f"changed{i}at{at}"
+        rows.append((i, " ".join(text)))
+    confirm = minhash._confirmed_in_cells
+    monkeypatch.setattr(minhash, "_confirmed_in_cells",
+                        lambda pairs, *rest: asked.append(pairs.count()) or confirm(pairs, *rest))
+    assert found(minhash_components(table(spark, rows))) == plain_components(rows, 80)
+    assert sum(asked) <= 2 * len(rows)
+
+
 def test_sets_are_those_of_plain_words():
     for _, text in documents():
         assert len(shingle_set(text or "")) == len(plain_set(text))
