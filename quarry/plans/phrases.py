text_phrases: Count words and phrases in one pass, keyed by text

Symptom: Finding phrases wrote ten times more shuffle data than the lines take up on disk.
Evidence: Over 400,000 lines, 4.4 million counted sequences crossed the shuffle as arrays of words, 142 MB in all, and a second pass cut the same lines again to count single words.
Fix: Words and sequences are counted by one grouping, as text joined by blanks. The word counts are stored alone, so the later joins are planned by their real size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 364 s, shuffle 1.24 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 61 -> 24 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 6102 -> 1653 s, shuffle 5.07 -> 3.17 GB, spill 3.27 -> 2.25 GB, read 1.51 -> 0.91 GB, longest task 186 -> 86 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 1121 -> 314 s, shuffle 1.24 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import nonword_tokens
@@ -14,30 +14,31 @@ def frequent_phrases(lines: DataFrame, col: str = "line", least_count: int = 5,
     """Sequences of two or three words of a line with their exact count and lift.
 
     The lift compares the count with what it would be if words came in any
-    order.  Sequences are counted before they meet the counts of their words,
-    so that join sees only those found ``least_count`` times.
+    order.  Words and sequences are counted together, as text joined by
+    blanks, so each line is read once and a sequence is moved in its shortest
+    form.  Only sequences found ``least_count`` times meet the counts of their words.
     """
-    words = lines.where(F.col(col).isNotNull()).select(F.filter(nonword_tokens(col), lambda w: w != "").alias("words"))
-
-    def follow(length: int) -> Column:
-        last = F.size("words") - length
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda at: F.array(
-            *(F.get("words", at + i) for i in range(length)))))
-
-    counts = materialize(words.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").alias("n")), "word_counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    found = words.select(F.explode(F.concat(*(F.coalesce(follow(n), F.array().cast("array<array<string>>"))
-                                              for n in (2, 3)))).alias("phrase"))
-    kept = found.groupBy("phrase").agg(F.count("*").alias("cnt")).where(F.col("cnt") >= least_count)
+    words = lines.where(F.col(col).isNotNull()).select(F.array_remove(nonword_tokens(col), "").alias("words"))
+    # The outer form keeps lines without words; the plain one would cut every line twice to leave them out.
+    places = words.select("words", F.posexplode_outer("words").alias("at", "word"))
+    second, third = (F.concat(F.lit(" "), F.get("words", F.col("at") + i)) for i in (1, 2))
+    found = places.select(F.explode(F.array("word", F.concat("word", second), F.concat("word", second, third)))
+                          .alias("phrase")).where(F.col("phrase").isNotNull())
+    is_word = ~F.contains("phrase", F.lit(" "))
+    counts = materialize(found.groupBy("phrase").agg(F.count("*").alias("cnt"))
+                         .where(is_word | (F.col("cnt") >= least_count)), "phrase_counts")
+    # Stored alone, the words show their own size to the planner of the joins.
+    word_counts = materialize(counts.where(is_word), "word_counts")
+    total = word_counts.agg(F.sum("cnt")).first()[0] or 0
+    kept = counts.where(~is_word).withColumn("parts", F.split("phrase", " "))
     lift = F.col("cnt").cast("double")
     for place in range(3):
-        word = counts.select(F.col("word").alias(f"word_{place}"), F.col("n").alias(f"n_{place}"))
-        kept = kept.withColumn(f"word_{place}", F.get("phrase", F.lit(place))).join(word, f"word_{place}", "left")
+        word = word_counts.select(F.col("phrase").alias(f"word_{place}"), F.col("cnt").alias(f"n_{place}"))
+        kept = kept.withColumn(f"word_{place}", F.get("parts", F.lit(place))).join(word, f"word_{place}", "left")
         lift = lift / F.coalesce(F.col(f"n_{place}"), F.lit(1)) * (1.0 if place == 0 else F.when(
             F.col(f"n_{place}").isNull(), 1.0).otherwise(float(total)))
-    return kept.select(F.concat_ws(" ", "phrase").alias("phrase"), F.size("phrase").alias("words"), "cnt",
-                       lift.alias("lift")).where(F.col("lift") >= least_lift)
+    return kept.select("phrase", F.size("parts").alias("words"), "cnt", lift.alias("lift")).where(
+        F.col("lift") >= least_lift)
 
 
 def text_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:

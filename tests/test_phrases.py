@@ -13,6 +13,21 @@ def test_short_and_missing_lines(spark):
     assert tuple(row) == ("red fox", 2, 5, 5 * 12 / 36)
 
 
+def test_signs_around_words_and_no_lines(spark):
+    lines = spark.createDataFrame([("-- Red, fox?! é",)] * 5 + [("é",), ("owl",), ("owl owl",)], "line string")
+    rows = {tuple(r) for r in phrases.frequent_phrases(lines, least_lift=0).collect()}
+    assert rows == {("red fox", 2, 5, 5 * 13 / 25)}
+    assert phrases.frequent_phrases(lines.limit(0)).collect() == []
+
+
+def test_lines_are_read_once_for_words_and_sequences(spark, tmp_path):
+    folder = str(tmp_path / "book")
+    spark.createDataFrame([("red fox owl",)] * 5, "line string").write.parquet(folder)
+    found = phrases.frequent_phrases(spark.read.parquet(folder))
+    assert {r.phrase for r in found.collect()} == {"red fox", "fox owl", "red fox owl"}
+    assert not any(folder in file for file in found.inputFiles())
+
+
 def test_cells_at_a_moment(spark, tables_dir, odd_tables_dir):
     for folder in (tables_dir, odd_tables_dir):
         assert check_against_sql(sales.cells_get_as_of(spark, folder), duck(folder), sales.CELLS_GET_AS_OF_SQL)
