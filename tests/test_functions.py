@@ -35,6 +35,12 @@ def test_tokenizers_match_python_rules(spark, texts):
         assert r.nw == want
 
 
+def test_words_are_cut_in_one_reading_of_the_text(spark):
+    words = _df(spark, [None, "", " ?", "?é Ab\n", "\u212a9"]).select(nonword_tokens("s"))
+    assert [r[0] for r in words.collect()] == [None, [""], [], ["", "ab"], ["k9"]]
+    assert words._jdf.queryExecution().analyzed().toString().count("lower(s#") == 1
+
+
 def test_full_match_is_anchored(spark):
     df = _df(spark, ["movie:1", " movie:1", "movie:", "xmovie:2", "movie:3\n", None])
     got = [r[0] for r in df.select(full_match("s", "movie:.*")).collect()]
