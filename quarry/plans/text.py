@@ -130,11 +130,13 @@ def search_index(lines: DataFrame) -> DataFrame:
 
     The weight is the word's share of the file's words times the logarithm of
     how rare the word is among all files; a word of every file weighs nothing.
+    The counts are stored once, since the sizes of files and the spread of words
+    are sums of them.
     """
     files = lines.agg(F.count_distinct("file_name")).first()[0]
-    counts = (lines.select("file_name", "line_no", F.explode(nonword_tokens("line")).alias("word"))
-              .where("word <> ''").groupBy("word", "file_name")
-              .agg(F.count("*").alias("cnt"), F.min("line_no").alias("first_line")))
+    words = lines.select("file_name", "line_no", F.explode(nonword_tokens("line")).alias("word")).where("word <> ''")
+    counts = materialize(words.groupBy("word", "file_name").agg(
+        F.count("*").alias("cnt"), F.min("line_no").alias("first_line")), "word_counts")
     sizes = counts.groupBy("file_name").agg(F.sum("cnt").alias("words"))
     spread = counts.groupBy("word").agg(F.count("file_name").alias("files"))
     return counts.join(sizes, "file_name").join(spread, "word").select(

@@ -1,4 +1,5 @@
 from quarry.plans import phrases, sales
+from quarry.plans.text import search_index
 from tests.support import check_against_sql, duck
 
 
@@ -28,6 +29,15 @@ def test_lines_are_read_once_for_words_and_sequences(spark, tmp_path):
     assert not any(folder in file for file in found.inputFiles())
 
 
+def test_lines_are_read_once_for_the_index(spark, tmp_path):
+    folder = str(tmp_path / "book")
+    lines = [("a", 2, "Red fox"), ("a", 1, "?red"), ("a", 1, "?red"), ("b", 1, "fox"), ("c", 1, None), ("c", 2, "--")]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(folder)
+    index = search_index(spark.read.parquet(folder))
+    assert {tuple(r)[:5] for r in index.collect()} == {("red", "a", 3, 1, 1), ("fox", "a", 1, 2, 2), ("fox", "b", 1, 1, 2)}
+    assert not any(folder in file for file in index.inputFiles())
+
+
 def test_cells_at_a_moment(spark, tables_dir, odd_tables_dir):
     for folder in (tables_dir, odd_tables_dir):
         assert check_against_sql(sales.cells_get_as_of(spark, folder), duck(folder), sales.CELLS_GET_AS_OF_SQL)
