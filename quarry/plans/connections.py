flight_one_stop_connections: Group legs by days instead of by stop

Symptom: Finding connections wrote three times more shuffle data than the flights take up on disk.
Evidence: Over 2.2 million flights, every leg was shuffled once to drop equal ones (47 MB) and then twice more, to the stop where it lands and to the one where it starts (100 MB).
Fix: Legs only connect within a day, so they are grouped by thirds of a month and move once. Equal legs need no step of their own, since only the shortest connection counts. A busy airport is now spread over all groups.
Effect: at 1 GB of input CPU 598 -> 380 s, shuffle 1.71 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 604 -> 352 MB; at 6 GB of input CPU 1805 -> 1106 s, shuffle 10.21 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 621 -> 541 MB; with hot keys, at 1 GB of input CPU 651 -> 389 s, shuffle 1.72 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 604 -> 352 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,25 +43,34 @@ def _best_of_day(origins: np.ndarray, arrives: np.ndarray, came: np.ndarray,
         for some in np.array_split(reached, min(width, len(at) * width // CELLS + 1), axis=1)])
 
 
-def _best_over_stop(legs: pa.Table, wait: int) -> pa.Table:
-    """Shortest connection of each pair of airports over the one stop whose ``legs`` of some days these are."""
-    codes = legs["airport"].combine_chunks().dictionary_encode()
-    columns = [codes.indices.to_numpy(), *(legs[c].to_numpy() for c in ("inbound", "DayofMonth", "Month", "at", "takes"))]
-    order = np.lexsort(columns[:4])
-    airport, inbound, day, month, at, takes = (c[order] for c in columns)
-    best = np.full((len(codes.dictionary),) * 2, FAR)
-    ends = np.flatnonzero((np.diff(month) != 0) | (np.diff(day) != 0)) + 1
-    for first, last in zip([0, *ends], [*ends, len(at)]):
-        middle = first + np.count_nonzero(~inbound[first:last])
-        if first < middle < last:
-            outs, ins = slice(first, middle), slice(middle, last)
-            pairs = np.ix_(np.unique(airport[ins]), np.unique(airport[outs]))
-            best[pairs] = np.minimum(best[pairs], _best_of_day(
-                airport[ins], at[ins], takes[ins], airport[outs], at[outs], takes[outs], wait))
+def _best_of_days(legs: pa.Table, wait: int) -> pa.Table:
+    """Shortest connection of each pair of airports, with its stop, within the ``legs`` of some days of a month."""
+    names = pc.unique(pa.chunked_array(legs["Origin"].chunks + legs["Dest"].chunks))
+    names = names.take(pc.sort_indices(names))
+    origin, dest = (pc.index_in(legs[c], value_set=names).to_numpy().astype(np.int64) for c in ("Origin", "Dest"))
+    leaves, arrives, takes = (legs[c].to_numpy().astype(np.int64) for c in ("leaves", "arrives", "takes"))
+    days, day = np.unique(legs["DayofMonth"].to_numpy(), return_inverse=True)
+    # Legs meet at an airport on a day; these are numbered by airport first.
+    lands, starts = dest * len(days) + day, origin * len(days) + day
+    ins = np.flatnonzero(arrives > leaves)
+    ins = ins[np.argsort(lands[ins])]
+    outs = np.lexsort((dest, starts))
+    meets = np.intersect1d(lands[ins], starts)
+    bounds = (np.searchsorted(at[order], meets, side) for at, order in ((lands, ins), (starts, outs))
+              for side in ("left", "right"))
+    best = np.full((len(names),) * 2, FAR)
+    via = np.zeros(best.shape, np.int32)
+    for stop, first_in, last_in, first_out, last_out in zip(meets // len(days), *bounds):
+        i, o = ins[first_in:last_in], outs[first_out:last_out]
+        pairs = np.ix_(np.unique(origin[i]), np.unique(dest[o]))
+        found = _best_of_day(origin[i], arrives[i], takes[i], dest[o], leaves[o], takes[o], wait)
+        # Stops come in the order of their codes, so the first of equally short connections stays.
+        via[pairs] = np.where(found < best[pairs], stop, via[pairs])
+        best[pairs] = np.minimum(best[pairs], found)
     np.fill_diagonal(best, FAR)
-    origin, dest = np.nonzero(best < FAR // 2)
-    return pa.table({"origin": codes.dictionary.take(pa.array(origin)), "dest": codes.dictionary.take(pa.array(dest)),
-                     "via": pa.repeat(legs["via"][0], len(origin)), "minutes": best[origin, dest]})
+    start, end = np.nonzero(best < FAR // 2)
+    return pa.table({"origin": names.take(pa.array(start)), "dest": names.take(pa.array(end)),
+                     "via": names.take(pa.array(via[start, end])), "minutes": best[start, end]})
 
 
 def one_stop_connections(f: DataFrame, wait: int = 45) -> DataFrame:
@@ -70,24 +80,16 @@ def one_stop_connections(f: DataFrame, wait: int = 45) -> DataFrame:
     A leg that arrives the next day connects to nothing.  Among equally short
     connections the stop with the smallest code is named.
 
-    The legs of each stop are compared by quarters of a year.  Of those only
-    the shortest connection of each pair of airports goes on, so the rows
-    that follow do not grow with the flights of a day.
+    Legs only connect within a day, so they are compared by thirds of a month:
+    each leg moves once, and a busy airport is spread over all of them.  Of each
+    third only the shortest connection of a pair of airports goes on, so the
+    rows that follow do not grow with the flights of a day.
     """
     legs = (scheduled(f).where(~F.col("Cancelled").eqNullSafe(1))
             .select(*DATE, "Origin", "Dest", _minutes("CRSDepTime").alias("leaves"),
-                    _minutes("CRSArrTime").alias("arrives"), F.col("CRSElapsedTime").alias("takes"))
-            .dropna().groupBy(*DATE, "Origin", "Dest", "leaves", "arrives").agg(F.min("takes").alias("takes")))
-
-    def end(via: str, airport: str, at: str) -> Column:
-        return F.struct(F.col(via).alias("via"), F.col(airport).alias("airport"), F.col(at).cast("long").alias("at"),
-                        F.lit(via == "Dest").alias("inbound"))
-
-    both = F.array(end("Origin", "Dest", "leaves"), end("Dest", "Origin", "arrives"))
-    return (legs.select(*DATE, F.col("takes").cast("long").alias("takes"), "leaves", F.explode(both).alias("end"))
-            .where("NOT end.inbound OR end.at > leaves").select(*DATE, "takes", "end.*")
-            .groupBy("via", "Year", F.ceil(F.col("Month") / 3))
-            .applyInArrow(lambda some: _best_over_stop(some, wait), "origin string, dest string, via string, minutes long")
+                    _minutes("CRSArrTime").alias("arrives"), F.col("CRSElapsedTime").alias("takes")).dropna())
+    return (legs.groupBy("Year", "Month", F.ceil(F.col("DayofMonth") / 11))
+            .applyInArrow(lambda some: _best_of_days(some, wait), "origin string, dest string, via string, minutes long")
             .groupBy("origin", "dest").agg(F.min(F.struct("minutes", "via")).alias("best"))
             .select("origin", "dest", F.col("best.minutes").cast("int").alias("minutes"), "best.via"))
 

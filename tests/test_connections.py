@@ -33,3 +33,15 @@ def test_dense_days_equal_all_pairs_without_joining_them(spark):
     assert {(r.origin, r.dest): (r.minutes, r.via) for r in got.collect()} == best
     # A join would make a row for each pair of airports on each day.
     assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_leg_moves_once_and_equal_connections_name_the_first_stop(spark):
+    legs = [("A", "C", 800, 900, 60), ("C", "D", 1000, 1100, 60), ("A", "B", 800, 900, 60), ("B", "D", 1000, 1100, 60),
+            ("B", "B", 700, 750, 50), ("A", "B", 2300, 10, 70), (None, "B", 800, 900, 60), ("B", "E", None, 1100, 60)]
+    # The same two connections on days far apart, and each leg twice.
+    rows = [(2004, 1, day, leaves, arrives, takes, origin, dest, None)
+            for origin, dest, leaves, arrives, takes in legs for day in (3, 3, 30, None)]
+    got = one_stop_connections(spark.createDataFrame(rows, DDL))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, got.collect())) == [("A", "D", 180, "B"), ("B", "D", 240, "B")]
+    assert one_stop_connections(spark.createDataFrame([], DDL)).collect() == []
